@@ -21,20 +21,22 @@ def _join_stats(values: DataFrame, stats: DataFrame, keys: list[str]) -> DataFra
     return values.join(stats, on=keys, how="inner") if keys else values.crossJoin(stats)
 
 
-def equal_width_bins(values: DataFrame, keys: list[str], value: str, bins: int | str) -> DataFrame:
-    """Per-group bin layout: ``_lo``, ``_w`` and ``_bins``.
+def layout_from_stats(stats: DataFrame) -> DataFrame:
+    """Bin layout from per-group ``_a`` (min), ``_b`` (max) and ``_bins``:
+    adds ``_lo``, ``_hi`` and the width ``_w``.  A constant group spans
+    [v - 0.5, v + 0.5]."""
+    const = F.col("_a") == F.col("_b")
+    return stats.withColumn("_lo", F.when(const, F.col("_a") - 0.5).otherwise(F.col("_a"))) \
+        .withColumn("_hi", F.when(const, F.col("_b") + 0.5).otherwise(F.col("_b"))) \
+        .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_bins"))
 
-    ``bins`` is a fixed count or the name of a column of the grouped stats
-    (already joined) holding it.  A constant group spans [v - 0.5, v + 0.5].
-    """
+
+def equal_width_bins(values: DataFrame, keys: list[str], value: str, bins: int) -> DataFrame:
+    """Per-group layout of ``bins`` equal-width bins over [min, max]."""
     v = F.col(value)
     stats = values.where(v.isNotNull()).groupBy(*keys).agg(
         F.count(v).alias("_n"), F.min(v).alias("_a"), F.max(v).alias("_b"))
-    lo = F.when(F.col("_a") == F.col("_b"), F.col("_a") - 0.5).otherwise(F.col("_a"))
-    hi = F.when(F.col("_a") == F.col("_b"), F.col("_b") + 0.5).otherwise(F.col("_b"))
-    nbins = F.lit(bins) if isinstance(bins, int) else F.col(bins)
-    return stats.withColumn("_lo", lo).withColumn("_hi", hi).withColumn("_bins", nbins.cast("int")) \
-        .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_bins"))
+    return layout_from_stats(stats.withColumn("_bins", F.lit(bins).cast("int")))
 
 
 def bin_counts(values: DataFrame, layout: DataFrame, keys: list[str], value: str) -> DataFrame:
