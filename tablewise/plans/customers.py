@@ -139,7 +139,8 @@ def age_band_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- validation
 
-def _basic_reasons(df: DataFrame) -> list[Column]:
+def basic_reasons() -> list[Column]:
+    """Reason codes shared by the customer and prospect checks."""
     birth = cf.parse_mdy_date(F.col("birth_date"))
     bad_birth = birth.isNull() | (birth > F.to_date(F.lit(cf.AGE_AS_OF)))
     bad_income = F.col("yearly_income").isNull() | (F.col("yearly_income") <= 0)
@@ -149,7 +150,7 @@ def _basic_reasons(df: DataFrame) -> list[Column]:
             F.when(missing, F.lit("missing_feature"))]
 
 
-def _sorted_reasons(*codes: Column) -> Column:
+def sorted_reasons(*codes: Column) -> Column:
     return F.array_sort(F.array_compact(F.array(*codes)))
 
 
@@ -166,7 +167,7 @@ def split_customer_file(shoppers: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("customer_id").agg(F.count_distinct("_row").alias("_versions"))
     with_versions = shoppers.join(versions, on="customer_id", how="left")
     conflict = F.when(F.col("_versions") > 1, F.lit("conflicting_id"))
-    flagged = with_versions.withColumn("reasons", _sorted_reasons(*_basic_reasons(shoppers), conflict))
+    flagged = with_versions.withColumn("reasons", sorted_reasons(*basic_reasons(), conflict))
     clean = flagged.where(F.size("reasons") == 0).select(*cols)
     quarantined = flagged.where(F.size("reasons") > 0)
     return clean, quarantined

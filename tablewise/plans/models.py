@@ -16,7 +16,7 @@ from tablewise.functions import customers as cf
 from tablewise.operators import evaluation as ev
 from tablewise.operators import features as fe
 from tablewise.operators import models as mo
-from tablewise.plans.customers import load_profile, with_derived
+from tablewise.plans.customers import basic_reasons, load_profile, sorted_reasons, with_derived
 from tablewise.session import new_output_dir
 from tablewise.sources.tables import read_table
 
@@ -124,6 +124,44 @@ def buyer_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("p1") > DECISION_THRESHOLD).cast("int").alias("predicted"))
 
 
+def split_prospects(prospects: DataFrame, spec: fe.FeatureSpec) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) prospects: the customer-file checks plus
+    'unseen_level' for a category value absent from the training levels."""
+    staged = prospects.withColumn("_age_band", derived_age_band()).withColumn(
+        "reasons", sorted_reasons(*basic_reasons(), unseen_with_band(spec)))
+    clean = staged.where(F.size("reasons") == 0).drop("_age_band", "reasons")
+    return clean, staged.where(F.size("reasons") > 0).drop("_age_band")
+
+
+def derived_age_band() -> F.Column:
+    birth = cf.parse_mdy_date(F.col("birth_date"))
+    return cf.age_band(cf.age_years(birth))
+
+
+def unseen_with_band(spec: fe.FeatureSpec) -> F.Column:
+    """'unseen_level' when a non-NULL category (age band derived from the
+    birth date) is not among the training levels."""
+    cond = F.lit(False)
+    for c in spec.categorical:
+        value = F.col("_age_band") if c == "age_band" else F.col(c)
+        cond = cond | (value.isNotNull() & ~value.cast("string").isin(*spec.levels[c]))
+    return F.when(cond, F.lit("unseen_level"))
+
+
+def run_prospect_quarantine(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Job: write the clean prospects table and the quarantine table."""
+    spec = fe.fit_spec(buyer_training_rows(spark, data_dir), BUYER_CATEGORICAL, NUMERIC_FEATURES,
+                       standardize=False)
+    clean, quarantined = split_prospects(read_table(spark, data_dir, "prospects"), spec)
+    clean.write.mode("overwrite").parquet(f"{output_dir}/clean")
+    quarantined.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    return spark.read.parquet(f"{output_dir}/quarantine").select("customer_id", "reasons")
+
+
+def prospect_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_prospect_quarantine(spark, data_dir, new_output_dir(spark, "prospect_quarantine"))
+
+
 # ---------------------------------------------------------------- spend model
 
 def _spend_model(train: DataFrame, spec_source: DataFrame):
