@@ -165,11 +165,24 @@ def _card_batches(batches):
         yield pd.DataFrame(rows, columns=CARD_SCHEMA.fieldNames())
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over every core when the scan yields fewer splits than
+    the cluster can run (a small file stored as one row group).  A large
+    store is already read in many splits and is parsed where it lands,
+    without shuffling its HTML."""
+    if pages.isStreaming:
+        return pages
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        return pages.repartition(parallelism)
+    return pages
+
+
 def extract_cards(pages: DataFrame) -> DataFrame:
     """One row per listing card of each index page: (run_id, page_id,
     page_no, card_pos, area, href).  Only the four needed columns cross into
     Python."""
-    return pages.select("run_id", "page_id", "page_no", "html").mapInPandas(_card_batches, CARD_SCHEMA)
+    return spread(pages.select("run_id", "page_id", "page_no", "html")).mapInPandas(_card_batches, CARD_SCHEMA)
 
 
 # ---------------------------------------------------------------- detail pages
@@ -211,4 +224,4 @@ def _detail_batches(batches):
 
 def extract_detail_texts(pages: DataFrame) -> DataFrame:
     """(fetch_id, article, inner, box) for each detail page row."""
-    return pages.select("fetch_id", "html").mapInPandas(_detail_batches, DETAIL_TEXT_SCHEMA)
+    return spread(pages.select("fetch_id", "html")).mapInPandas(_detail_batches, DETAIL_TEXT_SCHEMA)

@@ -84,14 +84,18 @@ def run_cards(cards: DataFrame, runs: DataFrame) -> DataFrame:
     return valid.join(runs.select("run_id", "search_id", "started_at", "prev_run_id"), on="run_id", how="inner")
 
 
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row with the greatest ``order`` values per key.  An aggregate, so
+    repeated rows of a hot key combine map-side."""
+    payload = F.struct(*[F.col(c) for c in df.columns])
+    picked = df.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_d"))
+    return picked.select("_d.*")
+
+
 def latest_detail_per_run(details: DataFrame) -> DataFrame:
     """Per (run_id, url): the status-200 fetch with the latest fetched_at,
-    then the largest fetch_id.  An aggregate, so repeated fetches of a hot
-    listing combine map-side."""
-    payload = F.struct(*[F.col(c) for c in details.columns])
-    order = F.struct("fetched_at", "fetch_id")
-    picked = details.groupBy("run_id", "url").agg(F.max_by(payload, order).alias("_d"))
-    return picked.select("_d.*")
+    then the largest fetch_id."""
+    return latest_per_key(details, ["run_id", "url"], ["fetched_at", "fetch_id"])
 
 
 def cards_with_details(cards: DataFrame, details: DataFrame) -> DataFrame:
