@@ -55,15 +55,27 @@ def median_by(df: DataFrame, keys: list[str], value: str, count_name: str = "n",
     return exact_quantiles(df, keys, value, {median_name: 0.5}, count_name)
 
 
+def medians_wide(df: DataFrame, keys: list[str], columns: dict[str, str]) -> DataFrame:
+    """Exact medians of several columns per group in one pass: the columns
+    are unpivoted, one quantile job runs over all of them, and the results
+    are turned back into one column each (``columns`` maps input column to
+    output name).  Groups where a column has no values get NULL for it."""
+    longf = long_values(df, list(columns), keys).where(F.col("value").isNotNull())
+    med = exact_quantiles(longf, [*keys, "column_name"], "value", {"median": 0.5})
+    wide = med.groupBy(*keys).agg(*[F.max(F.when(F.col("column_name") == c, F.col("median"))).alias(name)
+                                    for c, name in columns.items()])
+    return wide
+
+
 def null_counts(df: DataFrame, table_name: str, missing_markers: tuple[str, ...] = ("NA", "NULL")) -> DataFrame:
-    """Missing values per column in one aggregate: NULL, blank strings and
-    the given marker strings count as missing."""
+    """Missing values per column in one aggregate: NULL, strings that are
+    empty or white space only, and the given marker strings count as missing."""
     aggs = []
     for field in df.schema.fields:
         c = F.col(field.name)
         missing = c.isNull()
         if field.dataType.typeName() == "string":
-            missing = missing | (F.trim(c) == "") | c.isin(*missing_markers)
+            missing = missing | c.rlike(r"(?U)^\s*$") | c.isin(*missing_markers)
         aggs.append(F.count_if(missing).alias(field.name))
     counted = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
     names = [f.name for f in df.schema.fields]

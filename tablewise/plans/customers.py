@@ -278,10 +278,10 @@ def spend_medians_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = load_profile(spark, data_dir).where(F.col("bike_buyer").isNotNull())
     sizes = profile.groupBy("bike_buyer").agg(F.count(F.lit(1)).alias("n_rows"))
-    income = summaries.median_by(profile, ["bike_buyer"], "yearly_income", "_ni", "median_income")
-    cars = summaries.median_by(profile, ["bike_buyer"], "number_cars_owned", "_nc", "median_cars")
-    return sizes.join(income, on="bike_buyer", how="left").join(cars, on="bike_buyer", how="left") \
-        .select("bike_buyer", "n_rows", "median_income", "median_cars")
+    medians = summaries.medians_wide(profile, ["bike_buyer"], {"yearly_income": "median_income",
+                                                               "number_cars_owned": "median_cars"})
+    return sizes.join(medians, on="bike_buyer", how="left").select(
+        "bike_buyer", "n_rows", "median_income", "median_cars")
 
 
 def buyer_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +378,7 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = profile.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("ave_month_spend").alias("mean_spend"),
         F.avg("bike_buyer").alias("buyer_rate"))
-    spend_med = summaries.median_by(profile, keys, "ave_month_spend", "_ns", "median_spend")
-    income_med = summaries.median_by(profile, keys, "yearly_income", "_ni", "median_income")
-    return base.join(spend_med, on=keys, how="left").join(income_med, on=keys, how="left").select(
+    medians = summaries.medians_wide(profile, keys, {"ave_month_spend": "median_spend",
+                                                     "yearly_income": "median_income"})
+    return base.join(medians, on=keys, how="left").select(
         *keys, "n_rows", "mean_spend", "median_spend", "buyer_rate", "median_income")

@@ -239,16 +239,14 @@ def new_listing_outbox(runs: DataFrame, cards: DataFrame, details: DataFrame, pr
 
 # ---------------------------------------------------------------- monitoring
 
-def page_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pages delivered more than once, with whether the copies are identical."""
     out = None
     for table, key in (("index_pages", "page_id"), ("detail_pages", "fetch_id")):
         df = read_table(spark, data_dir, table)
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
         per_key = df.groupBy(key).agg(
             F.count(F.lit(1)).alias("n_copies"),
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns if c != key])).alias("_versions"),
-            F.min(row_hash).alias("_h"))
+            F.count_distinct(F.struct(*[F.col(c) for c in df.columns if c != key])).alias("_versions"))
         part = per_key.where(F.col("n_copies") > 1).select(
             F.lit(table).alias("table_name"), F.col(key).alias("page_key"), "n_copies",
             (F.col("_versions") == 1).alias("identical"))
@@ -256,11 +254,17 @@ def page_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def write_deduplicated_pages(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Write each page table with one row per page key."""
+def run_page_store_dedup(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Job: write each page table with one row per page key, and return the
+    keys that were delivered more than once."""
     for table, key in (("index_pages", "page_id"), ("detail_pages", "fetch_id")):
         read_table(spark, data_dir, table).dropDuplicates([key]).write.mode("overwrite") \
             .parquet(f"{output_dir}/{table}")
+    return duplicate_pages(spark, data_dir)
+
+
+def page_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_page_store_dedup(spark, data_dir, new_output_dir(spark, "page_store_dedup"))
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
