@@ -22,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tablewise.functions import listings as lf
 from tablewise.operators.html import extract_cards, extract_detail_texts
-from tablewise.session import new_output_dir
+from tablewise.session import new_output_dir, shared_dir
 from tablewise.shipping import ship_package
 from tablewise.sources.tables import read_table
 
@@ -42,7 +42,19 @@ def cards_from_pages(index_pages: DataFrame) -> DataFrame:
     ship_package(index_pages.sparkSession)
     cards = extract_cards(index_pages).dropDuplicates(["page_id", "card_pos"])
     link = F.when(F.col("area").isNotNull() & F.col("href").isNotNull(), lf.absolute_link(F.col("href")))
-    return cards.withColumn("link", link).select(*CARD_COLUMNS)
+    return materialize(cards.withColumn("link", link).select(*CARD_COLUMNS))
+
+
+def materialize(records: DataFrame) -> DataFrame:
+    """Write extracted records once to the shared checkpoint folder.
+
+    Jobs use the records in several branches (cards and their snapshots,
+    details and their latest fetch); without this each branch would parse
+    the pages again.  The checkpoint also cuts lineage, so a lost executor
+    costs a re-read of small records, not a re-parse of HTML.
+    """
+    shared_dir(records.sparkSession)
+    return records.checkpoint(eager=True)
 
 
 def details_from_pages(detail_pages: DataFrame) -> DataFrame:
@@ -54,7 +66,7 @@ def details_from_pages(detail_pages: DataFrame) -> DataFrame:
     fields = lf.detail_fields(F.col("article"), F.col("inner"), F.col("box"))
     extracted = texts.select("fetch_id", *[c.alias(n) for n, c in fields.items()]) \
         .dropDuplicates(["fetch_id"])
-    return meta.dropDuplicates(["fetch_id"]).join(extracted, on="fetch_id", how="inner")
+    return materialize(meta.dropDuplicates(["fetch_id"]).join(extracted, on="fetch_id", how="inner"))
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
