@@ -382,3 +382,151 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      "yearly_income": "median_income"})
     return base.join(medians, on=keys, how="left").select(
         *keys, "n_rows", "mean_spend", "median_spend", "buyer_rate", "median_income")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the queries above return, over the input
+# tables registered as views; the tests compare each query with its SQL.
+
+PROFILE_SQL = """
+WITH joined AS (
+  SELECT s.*, m.ave_month_spend, b.bike_buyer
+  FROM shoppers s
+  LEFT JOIN month_spend m ON s.customer_id = m.customer_id
+  LEFT JOIN bike_buyer b ON s.customer_id = b.customer_id
+), dated AS (
+  SELECT *, CASE WHEN regexp_full_match(birth_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                 THEN try_strptime(birth_date, '%m/%d/%Y')::DATE END AS bd
+  FROM joined
+), aged AS (
+  SELECT *, CASE WHEN bd <= DATE '1998-01-01' THEN
+              (1998 - year(bd)) - CASE WHEN bd + to_years(1998 - year(bd)) > DATE '1998-01-01' THEN 1 ELSE 0 END
+            END AS age
+  FROM dated
+), profile AS (
+  SELECT *,
+         CASE WHEN age < 25 THEN '<25' WHEN age <= 45 THEN '25-45' WHEN age <= 55 THEN 'other'
+              WHEN age > 55 THEN '>55' END AS age_band,
+         CASE WHEN number_cars_owned >= 3 THEN '>3' WHEN number_cars_owned = 0 THEN '0' ELSE '1-2' END AS cars_band,
+         CASE WHEN number_children_at_home > 0 THEN '>0 kids' ELSE '0 kids' END AS kids_band
+  FROM aged
+)
+"""
+
+SPEND_DESCRIBE_SQL = """
+SELECT COUNT(ave_month_spend)::BIGINT AS n, AVG(ave_month_spend) AS mean, STDDEV_SAMP(ave_month_spend) AS std,
+       MIN(ave_month_spend) AS min, QUANTILE_CONT(ave_month_spend, 0.25) AS q25,
+       QUANTILE_CONT(ave_month_spend, 0.5) AS median, QUANTILE_CONT(ave_month_spend, 0.75) AS q75,
+       MAX(ave_month_spend) AS max
+FROM month_spend
+"""
+
+SPEND_MEDIAN_SQL = """
+SELECT COUNT(ave_month_spend)::BIGINT AS n, QUANTILE_CONT(ave_month_spend, 0.5) AS median FROM month_spend
+"""
+
+BUYER_CLASS_BALANCE_SQL = """
+SELECT bike_buyer, COUNT(*)::BIGINT AS n_rows,
+       CASE WHEN bike_buyer IS NOT NULL
+            THEN COUNT(*) / SUM(COUNT(*)) FILTER (WHERE bike_buyer IS NOT NULL) OVER () END AS share
+FROM bike_buyer GROUP BY bike_buyer
+"""
+
+BUYER_OCCUPATION_COUNTS_SQL = PROFILE_SQL + """
+SELECT occupation, n_rows, RANK() OVER (ORDER BY n_rows DESC)::INTEGER AS rank
+FROM (SELECT occupation, COUNT(*)::BIGINT AS n_rows FROM profile
+      WHERE bike_buyer = 1 AND occupation IS NOT NULL GROUP BY occupation)
+"""
+
+INCOME_BY_OCCUPATION_SQL = """
+SELECT occupation, COUNT(yearly_income)::BIGINT AS n, AVG(yearly_income) AS mean, STDDEV_SAMP(yearly_income) AS std,
+       MIN(yearly_income)::DOUBLE AS min, QUANTILE_CONT(yearly_income, 0.25) AS q25,
+       QUANTILE_CONT(yearly_income, 0.5) AS median, QUANTILE_CONT(yearly_income, 0.75) AS q75,
+       MAX(yearly_income)::DOUBLE AS max
+FROM shoppers WHERE occupation IS NOT NULL GROUP BY occupation
+"""
+
+SPEND_BY_GENDER_SQL = """
+SELECT s.gender, COUNT(m.ave_month_spend)::BIGINT AS n, AVG(m.ave_month_spend) AS mean,
+       STDDEV_SAMP(m.ave_month_spend) AS std, MIN(m.ave_month_spend) AS min,
+       QUANTILE_CONT(m.ave_month_spend, 0.25) AS q25, QUANTILE_CONT(m.ave_month_spend, 0.5) AS median,
+       QUANTILE_CONT(m.ave_month_spend, 0.75) AS q75, MAX(m.ave_month_spend) AS max
+FROM shoppers s LEFT JOIN month_spend m ON s.customer_id = m.customer_id
+WHERE s.gender IS NOT NULL GROUP BY s.gender
+"""
+
+SPEND_MEDIANS_BY_GROUP_SQL = PROFILE_SQL.replace(
+    "LEFT JOIN bike_buyer b ON s.customer_id = b.customer_id", "CROSS JOIN (SELECT NULL::INTEGER AS bike_buyer) b") + """
+SELECT grouping, group_value, COUNT(ave_month_spend)::BIGINT AS n,
+       QUANTILE_CONT(ave_month_spend, 0.5) AS median_spend
+FROM (
+  SELECT 'marital_status' AS grouping, marital_status AS group_value, ave_month_spend FROM profile
+  UNION ALL SELECT 'gender', gender, ave_month_spend FROM profile
+  UNION ALL SELECT 'cars_band', cars_band, ave_month_spend FROM profile
+  UNION ALL SELECT 'kids_band', kids_band, ave_month_spend FROM profile
+) WHERE group_value IS NOT NULL GROUP BY grouping, group_value
+"""
+
+BUYER_MEDIANS_SQL = PROFILE_SQL + """
+SELECT bike_buyer, COUNT(*)::BIGINT AS n_rows, QUANTILE_CONT(yearly_income, 0.5) AS median_income,
+       QUANTILE_CONT(number_cars_owned, 0.5) AS median_cars
+FROM profile WHERE bike_buyer IS NOT NULL GROUP BY bike_buyer
+"""
+
+BUYER_RATE_BY_GROUP_SQL = PROFILE_SQL + """
+SELECT grouping, group_value, COUNT(bike_buyer)::BIGINT AS n, AVG(bike_buyer) AS buyer_rate
+FROM (
+  SELECT 'gender' AS grouping, gender AS group_value, bike_buyer FROM profile
+  UNION ALL SELECT 'marital_status', marital_status, bike_buyer FROM profile
+) WHERE group_value IS NOT NULL GROUP BY grouping, group_value
+"""
+
+CLASS_FREQUENCY_SQL = PROFILE_SQL + """
+SELECT column_name, value, bike_buyer, COUNT(*)::BIGINT AS n_rows
+FROM (
+  SELECT 'city' AS column_name, city AS value, bike_buyer FROM profile
+  UNION ALL SELECT 'state_province_name', state_province_name, bike_buyer FROM profile
+  UNION ALL SELECT 'country_region_name', country_region_name, bike_buyer FROM profile
+  UNION ALL SELECT 'education', education, bike_buyer FROM profile
+  UNION ALL SELECT 'occupation', occupation, bike_buyer FROM profile
+  UNION ALL SELECT 'gender', gender, bike_buyer FROM profile
+  UNION ALL SELECT 'marital_status', marital_status, bike_buyer FROM profile
+  UNION ALL SELECT 'home_owner_flag', home_owner_flag::VARCHAR, bike_buyer FROM profile
+  UNION ALL SELECT 'age_band', age_band, bike_buyer FROM profile
+) WHERE bike_buyer IN (0, 1) AND value IS NOT NULL
+GROUP BY column_name, value, bike_buyer
+"""
+
+SEGMENT_REPORT_SQL = PROFILE_SQL + """
+SELECT age_band, gender, COUNT(*)::BIGINT AS n_rows, AVG(ave_month_spend) AS mean_spend,
+       QUANTILE_CONT(ave_month_spend, 0.5) AS median_spend, AVG(bike_buyer) AS buyer_rate,
+       QUANTILE_CONT(yearly_income, 0.5) AS median_income
+FROM profile WHERE age_band IS NOT NULL AND gender IS NOT NULL GROUP BY age_band, gender
+"""
+
+AGE_BAND_ASSIGN_SQL = PROFILE_SQL.replace(
+    "LEFT JOIN month_spend m ON s.customer_id = m.customer_id",
+    "CROSS JOIN (SELECT NULL::DOUBLE AS ave_month_spend) m").replace(
+    "LEFT JOIN bike_buyer b ON s.customer_id = b.customer_id", "CROSS JOIN (SELECT NULL::INTEGER AS bike_buyer) b") + """
+SELECT customer_id, birth_date AS birth_date_text, bd AS birth_date, age::INTEGER AS age, age_band FROM profile
+"""
+
+LABEL_CONFLICTS_SQL = """
+WITH per_id AS (
+  SELECT 'month_spend' AS label_table, customer_id, COUNT(*)::BIGINT AS n_rows,
+         COUNT(DISTINCT ave_month_spend)::BIGINT AS n_values FROM month_spend GROUP BY customer_id
+  UNION ALL
+  SELECT 'bike_buyer', customer_id, COUNT(*)::BIGINT, COUNT(DISTINCT bike_buyer)::BIGINT
+  FROM bike_buyer GROUP BY customer_id
+)
+SELECT label_table, customer_id, n_rows, n_values,
+       CASE WHEN n_values >= 2 THEN 'conflict' ELSE 'orphan' END AS issue
+FROM per_id
+WHERE n_values >= 2 OR customer_id NOT IN (SELECT customer_id FROM shoppers)
+"""
+
+CUSTOMER_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, COUNT({c})::BIGINT AS n, AVG({c}) AS mean, STDDEV_SAMP({c}) AS std,
+       MIN({c})::DOUBLE AS min, QUANTILE_CONT({c}, 0.25) AS q25, QUANTILE_CONT({c}, 0.5) AS median,
+       QUANTILE_CONT({c}, 0.75) AS q75, MAX({c})::DOUBLE AS max FROM shoppers"""
+    for c in NUMERIC_CUSTOMER_COLUMNS)

@@ -377,3 +377,35 @@ def fetch_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.withColumn("day", lf.utc_date(F.col("fetched_at"))).groupBy("day", "http_status").agg(
         F.count(F.lit(1)).alias("n_fetches"), F.count_if(late).alias("n_late"),
         F.count_distinct("url").alias("n_urls"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FETCH_OUTCOMES_BY_DAY_SQL = """
+WITH fetches AS (SELECT DISTINCT ON (fetch_id) * FROM detail_pages)
+SELECT (fetched_at AT TIME ZONE 'UTC')::DATE AS day, http_status, COUNT(*)::BIGINT AS n_fetches,
+       COUNT(*) FILTER (WHERE ingested_at > fetched_at + INTERVAL 1 HOUR)::BIGINT AS n_late,
+       COUNT(DISTINCT url)::BIGINT AS n_urls
+FROM fetches GROUP BY day, http_status
+"""
+
+ACTIVE_RECIPIENTS_SQL = """
+SELECT r.run_id, r.search_id,
+       COALESCE(LIST_SORT(LIST(DISTINCT LOWER(TRIM(s.address))) FILTER (WHERE s.address IS NOT NULL)), []) AS recipients,
+       COALESCE(LEN(LIST(DISTINCT LOWER(TRIM(s.address))) FILTER (WHERE s.address IS NOT NULL)), 0)::INTEGER AS n_recipients
+FROM crawl_runs r
+LEFT JOIN subscribers s ON s.search_id = r.search_id AND s.subscribed_at <= r.started_at
+     AND (s.unsubscribed_at IS NULL OR s.unsubscribed_at > r.started_at)
+WHERE r.status = 'ok'
+GROUP BY r.run_id, r.search_id
+"""
+
+PAGE_STORE_DEDUP_SQL = """
+SELECT 'index_pages' AS table_name, page_id AS page_key, COUNT(*)::BIGINT AS n_copies,
+       COUNT(DISTINCT (run_id, page_no, url, fetched_at, ingested_at, html)) = 1 AS identical
+FROM index_pages GROUP BY page_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'detail_pages', fetch_id, COUNT(*)::BIGINT,
+       COUNT(DISTINCT (run_id, url, fetched_at, ingested_at, http_status, html)) = 1
+FROM detail_pages GROUP BY fetch_id HAVING COUNT(*) > 1
+"""
