@@ -93,3 +93,30 @@ def explode_positions(df: DataFrame, start_col: str, count_col: str, out_col: st
     lo = F.col(start_col) + F.col("_chunk") * chunk + 1
     hi = F.least(F.col(start_col) + F.col(count_col), F.col(start_col) + (F.col("_chunk") + 1) * chunk)
     return spread.withColumn(out_col, F.explode(F.sequence(lo.cast("long"), hi.cast("long")))).drop("_chunk")
+
+
+def previous_in_order(df: DataFrame, keys: list[str], order_col: str, tie_col: str, value_col: str,
+                      out_col: str, pieces: int | None = None) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the row just before each row within
+    its ``keys`` group, ordering by (``order_col``, ``tie_col``); NULL for the
+    first row.
+
+    Like ``running_totals``, the order is cut into ranges so that a group
+    holding a third of all rows is spread over many tasks: the lag runs
+    inside each (group, range) piece, and the first row of a piece takes
+    the last row of the nearest earlier non-empty piece, found from a small
+    per-piece aggregate.
+    """
+    is_time = dict(df.dtypes)[order_col].startswith("timestamp")
+    numeric = F.unix_micros(F.col(order_col)) if is_time else F.col(order_col)
+    ranged = assign_ranges(df.withColumn("_ord", numeric), "_ord", pieces)
+    order = F.struct(F.col(order_col), F.col(tie_col))
+    last_of_piece = ranged.groupBy(*keys, _RANGE).agg(F.max_by(F.col(value_col), order).alias("_last"))
+    carry_window = Window.partitionBy(*keys).orderBy(_RANGE)
+    carried = last_of_piece.select(*keys, _RANGE, F.lag("_last").over(carry_window).alias("_carry"))
+    inner_window = Window.partitionBy(*keys, _RANGE).orderBy(F.col(order_col), F.col(tie_col))
+    lagged = ranged.withColumn("_inner", F.lag(value_col).over(inner_window)) \
+        .withColumn("_first", F.row_number().over(inner_window) == 1)
+    joined = lagged.join(carried, on=[*keys, _RANGE], how="inner")
+    return joined.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inner"))) \
+        .drop("_inner", "_carry", "_first", "_ord", _RANGE)

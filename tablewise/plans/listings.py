@@ -15,13 +15,14 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tablewise.functions import listings as lf
 from tablewise.operators.html import extract_cards, extract_detail_texts
+from tablewise.operators.ordering import previous_in_order
 from tablewise.session import new_output_dir, shared_dir
 from tablewise.shipping import ship_package
 from tablewise.sources.tables import read_table
@@ -80,14 +81,11 @@ def listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- runs and cards
 
 def ok_runs(crawl_runs: DataFrame) -> DataFrame:
-    """Completed runs with the previous completed run of the same search.
-
-    The window partitions the runs table (one row per run) by search; a
-    search holds one run a day, so each partition stays small.
-    """
+    """Completed runs with the previous completed run of the same search
+    (by start time, then run id).  The order is split into time ranges, so
+    a search with a large share of all runs is not sorted in one task."""
     ok = crawl_runs.where(F.col("status") == "ok")
-    w = Window.partitionBy("search_id").orderBy("started_at", "run_id")
-    return ok.withColumn("prev_run_id", F.lag("run_id").over(w))
+    return previous_in_order(ok, ["search_id"], "started_at", "run_id", "run_id", "prev_run_id")
 
 
 def run_cards(cards: DataFrame, runs: DataFrame) -> DataFrame:

@@ -105,3 +105,15 @@ def test_count_rank_shares_ties(spark):
     df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 3), ("d", 1)], "k string, n long")
     got = {r.k: r.rank for r in summaries.count_rank(df, "n").collect()}
     assert got == {"a": 1, "b": 1, "c": 3, "d": 4}
+
+
+def test_previous_in_order_matches_a_plain_lag_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from tablewise.operators.ordering import previous_in_order
+    rows = [("hot", i // 3, i) for i in range(900)] + [(f"g{i % 7}", i, i) for i in range(70)]
+    df = spark.createDataFrame(rows, "k string, t long, id long").repartition(4)
+    got = previous_in_order(df, ["k"], "t", "id", "id", "prev", pieces=16)
+    want = df.withColumn("prev", F.lag("id").over(Window.partitionBy("k").orderBy("t", "id")))
+    assert sorted(map(tuple, got.select("k", "id", "prev").collect())) == \
+        sorted(map(tuple, want.select("k", "id", "prev").collect()))
