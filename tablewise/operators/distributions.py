@@ -14,11 +14,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.operators.ordering import attach_one_row
 from tablewise.operators.quantiles import exact_quantiles
 
 
 def _join_stats(values: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    return values.join(stats, on=keys, how="inner") if keys else values.crossJoin(stats)
+    return values.join(stats, on=keys, how="inner") if keys else attach_one_row(values, stats)
 
 
 def layout_from_stats(stats: DataFrame) -> DataFrame:

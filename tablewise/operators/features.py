@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.ordering import explode_positions, running_totals
+from tablewise.operators.ordering import attach_one_row, explode_positions, running_totals
 
 # Guard against encoding an identifier-like column: vocabularies are
 # collected to the driver, so their size must stay bounded.
@@ -154,7 +154,7 @@ def holdout_split(df: DataFrame, content: list[str], seed: int, test_fraction: f
     # ceil(f * n) in exact integer arithmetic (0.3 * 10 is 3, not 3.0000000000000004).
     frac = Fraction(test_fraction).limit_denominator(1_000_000)
     cut = F.floor((F.col("_n") * frac.numerator + (frac.denominator - 1)) / frac.denominator)
-    staged = ranked.crossJoin(total).withColumn(
+    staged = attach_one_row(ranked, total).withColumn(
         "_k", F.least(F.greatest(cut - F.col("_c_before"), F.lit(0)), F.col("_c")))
     rows = explode_positions(staged.withColumn("_zero", F.lit(0).cast("long")), "_zero", "_c", "_pos")
     return rows.select(*content, (F.col("_pos") <= F.col("_k")).alias(flag))

@@ -120,3 +120,10 @@ def previous_in_order(df: DataFrame, keys: list[str], order_col: str, tie_col: s
     joined = lagged.join(carried, on=[*keys, _RANGE], how="inner")
     return joined.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inner"))) \
         .drop("_inner", "_carry", "_first", "_ord", _RANGE)
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of ``one_row`` (a global aggregate, so exactly one
+    row) to every row of ``df``.  The one row is broadcast; no row pairs are
+    formed."""
+    return df.crossJoin(F.broadcast(one_row))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.ordering import running_totals
+from tablewise.operators.ordering import attach_one_row, running_totals
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
@@ -25,7 +25,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_totals(counts, keys, ["_v"], ["_c"])
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    staged = ranked.join(totals, on=keys, how="inner") if keys else ranked.crossJoin(totals)
+    staged = ranked.join(totals, on=keys, how="inner") if keys else attach_one_row(ranked, totals)
 
     aggs = []
     for name, p in probs.items():

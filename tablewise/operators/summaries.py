@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.operators.ordering import running_totals
+from tablewise.operators.ordering import attach_one_row, running_totals
 from tablewise.operators.quantiles import exact_quantiles
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -44,7 +44,7 @@ def describe(df: DataFrame, columns: list[str], keys: list[str] | None = None,
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     quarts = exact_quantiles(longf, group, "value", QUARTILES)
-    joined = quarts.join(moments, on=group, how="inner") if group else quarts.crossJoin(moments)
+    joined = quarts.join(moments, on=group, how="inner") if group else attach_one_row(quarts, moments)
     return joined.select(*group, F.col("n").cast("long").alias("n"), "mean", "std", "min",
                          "q25", "median", "q75", "max")
 

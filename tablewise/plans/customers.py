@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions import customers as cf
 from tablewise.operators import summaries
+from tablewise.operators.ordering import attach_one_row
 from tablewise.operators.quantiles import approx_quantiles, exact_quantiles
 from tablewise.session import new_output_dir
 from tablewise.sources.tables import read_table
@@ -225,7 +226,7 @@ def buyer_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     buyers = read_table(spark, data_dir, "bike_buyer")
     counts = summaries.value_counts(buyers, "bike_buyer")
     total = counts.where(F.col("bike_buyer").isNotNull()).agg(F.sum("n_rows").alias("_total"))
-    return counts.crossJoin(total).select(
+    return attach_one_row(counts, total).select(
         "bike_buyer", F.col("n_rows").cast("long"),
         F.when(F.col("bike_buyer").isNotNull(), F.col("n_rows") / F.col("_total")).alias("share"))
 

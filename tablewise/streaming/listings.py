@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.operators.html import cards_of
+from tablewise.operators.ordering import attach_one_row
 from tablewise.plans import listings as pl
 from tablewise.plans.new_listings import process_runs
 from tablewise.session import new_output_dir
@@ -218,10 +219,10 @@ def run_new_listing_stream(spark: SparkSession, source_dir: str, state_dir: str,
     else:
         # Like a multi-source watermark: the slower of the two page sources
         # decides how far arrival has progressed.
-        seen = pages.agg(F.max("ingested_at").alias("_p")).crossJoin(
-            details.agg(F.max("ingested_at").alias("_d"))).select(F.least("_p", "_d").alias("_seen"))
+        seen = attach_one_row(pages.agg(F.max("ingested_at").alias("_p")),
+                              details.agg(F.max("ingested_at").alias("_d"))).select(F.least("_p", "_d").alias("_seen"))
         horizon = F.col("_seen") - F.expr(f"INTERVAL {PAGE_LATENESS_HOURS} HOURS")
-        closed = runs.crossJoin(seen).where(F.col("finished_at") <= horizon).drop("_seen")
+        closed = attach_one_row(runs, seen).where(F.col("finished_at") <= horizon).drop("_seen")
     # Subscriptions are reference data: the current table, not a stream.
     subscribers = spark.read.schema(SCHEMAS["subscribers"]).option("pathGlobFilter", "subscribers*.parquet") \
         .parquet(source_dir)
