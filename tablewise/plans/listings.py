@@ -23,7 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from tablewise.functions import listings as lf
 from tablewise.operators.html import extract_cards, extract_detail_texts
 from tablewise.operators.ordering import previous_in_order
-from tablewise.session import new_output_dir, shared_dir
+from tablewise.session import materialize, new_output_dir
 from tablewise.shipping import ship_package
 from tablewise.sources.tables import read_table
 
@@ -46,18 +46,6 @@ def cards_from_pages(index_pages: DataFrame) -> DataFrame:
     return materialize(cards.withColumn("link", link).select(*CARD_COLUMNS))
 
 
-def materialize(records: DataFrame) -> DataFrame:
-    """Write extracted records once to the shared checkpoint folder.
-
-    Jobs use the records in several branches (cards and their snapshots,
-    details and their latest fetch); without this each branch would parse
-    the pages again.  The checkpoint also cuts lineage, so a lost executor
-    costs a re-read of small records, not a re-parse of HTML.
-    """
-    shared_dir(records.sparkSession)
-    return records.checkpoint(eager=True)
-
-
 def details_from_pages(detail_pages: DataFrame) -> DataFrame:
     """Listing fields of every distinct status-200 fetch with a stored page."""
     ship_package(detail_pages.sparkSession)

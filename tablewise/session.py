@@ -75,10 +75,15 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from
+    the written copy.
+
+    Used where a job reads the same derived records in several branches
+    (extracted cards and details, ranked residuals): without it each branch
+    recomputes them.  The checkpoint also cuts lineage, so a lost executor
+    costs a re-read of the records, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
