@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.session import materialize
+
 _RANGE = "_range_id"
 
 
@@ -52,6 +54,10 @@ def running_totals(df: DataFrame, keys: list[str], order_cols: list[str],
     ranges.
     """
     lead = order_cols[0]
+    # The boundaries and the totals both read the input: write it once (it
+    # is an aggregate, far smaller than the rows it summarises) rather than
+    # running its whole upstream plan twice.
+    df = materialize(df)
     ranged = assign_ranges(df, lead, pieces)
     if descending:
         ranged = ranged.withColumn(_RANGE, -F.col(_RANGE))

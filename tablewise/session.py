@@ -76,14 +76,16 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and continue from
-    the written copy.
+    """Write ``df`` once as Parquet below the shared folder and continue
+    from the written copy.
 
     Used where a job reads the same derived records in several branches
-    (extracted cards and details, ranked residuals): without it each branch
-    recomputes them.  The checkpoint also cuts lineage, so a lost executor
-    costs a re-read of the records, not a recomputation.
+    (extracted cards and details, aggregated values that are both sampled
+    for range boundaries and ranked): without it each branch recomputes
+    them.  Reading the copy also cuts lineage, so a lost executor costs a
+    re-read of the records, not a recomputation.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+    spark = df.sparkSession
+    path = new_output_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
