@@ -77,3 +77,14 @@ def test_age_text_eligibility_and_rejects(spark):
 def test_utc_date_ignores_session_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 9, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
     assert df.select(lf.utc_date(F.col("t"))).first()[0] == dt.date(2026, 9, 1)
+
+
+def test_map_column_applies_user_functions(spark):
+    from pyspark.sql import types as T
+
+    from tablewise.functions.mapping import map_column
+    df = spark.createDataFrame([("4/8/1966",), (None,), ("12/31/1950",)], "v string")
+    years = map_column(F.col("v"), lambda s: int(s.rsplit("/", 1)[1]), T.IntegerType())
+    assert [r[0] for r in df.select(years).collect()] == [1966, None, 1950]
+    lengths = map_column(F.col("v"), lambda s: s.str.len(), T.LongType(), vectorized=True)
+    assert [r[0] for r in df.select(lengths).collect()] == [8, None, 10]
