@@ -89,3 +89,15 @@ def test_prospect_scores_are_null_exactly_when_unscorable(spark, any_dir):
         assert (v.reason is None) == (probs[cid].p1 is not None)
         if v.reason is None:
             assert probs[cid].p0 == pytest.approx(1 - probs[cid].p1)
+
+
+def test_pipelines_meet_holdout_quality(spark, data_root, tmp_path):
+    large = os.path.join(data_root, "sf0.1")
+    scores = models.run_buyer_classifier(spark, large, str(tmp_path / "buyer"))
+    auc = spark.read.parquet(str(tmp_path / "buyer" / "evaluation" / "roc_auc")).first()
+    assert auc.n_pos + auc.n_neg >= 0.3 * 5000 and auc.auc >= 0.70
+    assert scores.count() == spark.read.parquet(f"{large}/prospects.parquet").count()
+    predictions = models.run_spend_regression(spark, large, str(tmp_path / "spend"))
+    metrics = spark.read.parquet(str(tmp_path / "spend" / "evaluation" / "regression_metrics")).first()
+    assert metrics.r2 >= 0.60
+    assert predictions.where("predicted_spend IS NOT NULL").count() > 0
