@@ -395,3 +395,24 @@ SELECT 'detail_pages', fetch_id, COUNT(*)::BIGINT,
        COUNT(DISTINCT (run_id, url, fetched_at, ingested_at, http_status, html)) = 1
 FROM detail_pages GROUP BY fetch_id HAVING COUNT(*) > 1
 """
+
+
+def price_changes_from(details: DataFrame) -> DataFrame:
+    """Fetches whose rent or size text differs from the same listing's
+    previous fetch (ordered by fetched_at, then fetch_id), over fetches
+    where both fields were extracted."""
+    priced = details.where(F.col("rent").isNotNull() & F.col("size").isNotNull()).select(
+        "url", "fetch_id", "run_id", "fetched_at", "rent", "size",
+        F.struct("fetch_id", "rent", "size").alias("_this"))
+    with_prev = previous_in_order(priced, ["url"], "fetched_at", "fetch_id", "_this", "_prev")
+    changed = with_prev.where(F.col("_prev").isNotNull() & (
+        (F.col("_prev.rent") != F.col("rent")) | (F.col("_prev.size") != F.col("size"))))
+    return changed.select("url", "fetch_id", "run_id", "fetched_at",
+                          F.col("_prev.fetch_id").alias("previous_fetch_id"),
+                          F.col("_prev.rent").alias("previous_rent"), "rent",
+                          F.col("_prev.size").alias("previous_size"), "size")
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing, the fetches in which its rent or size text changed."""
+    return price_changes_from(details_from_pages(read_table(spark, data_dir, "detail_pages")))

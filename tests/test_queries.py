@@ -101,3 +101,18 @@ def test_pipelines_meet_holdout_quality(spark, data_root, tmp_path):
     metrics = spark.read.parquet(str(tmp_path / "spend" / "evaluation" / "regression_metrics")).first()
     assert metrics.r2 >= 0.60
     assert predictions.where("predicted_spend IS NOT NULL").count() > 0
+
+
+def test_price_changes_match_brute_force(spark, any_dir):
+    details = listings.details_from_pages(spark.read.parquet(f"{any_dir}/detail_pages.parquet"))
+    got = sorted(tuple(r) for r in listings.price_changes_from(details).select(
+        "url", "fetch_id", "previous_fetch_id", "previous_rent", "rent").collect())
+    pdf = details.where("rent IS NOT NULL AND size IS NOT NULL").select(
+        "url", "fetch_id", "fetched_at", "rent", "size").toPandas().sort_values(["url", "fetched_at", "fetch_id"])
+    want = []
+    for _, g in pdf.groupby("url"):
+        rows = g.to_dict("records")
+        for prev, cur in zip(rows, rows[1:]):
+            if (prev["rent"], prev["size"]) != (cur["rent"], cur["size"]):
+                want.append((cur["url"], cur["fetch_id"], prev["fetch_id"], prev["rent"], cur["rent"]))
+    assert got == sorted(want)

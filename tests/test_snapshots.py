@@ -59,3 +59,18 @@ def test_outbox_has_one_message_per_run_with_fallback(spark):
     assert out[2].subject == lf.FALLBACK_SUBJECT and out[2].body == lf.FALLBACK_BODY
     assert out[1].n_items == 0 and out[1].recipients == "ann@mail.example"
     assert out[2].recipients == "ann@mail.example, late@mail.example"
+
+
+def test_price_changes_follow_fetch_order(spark):
+    # made-up fetches of two listings, one of them fetched far more often
+    base = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(200):
+        rent = "4000 kr/mån" if i < 120 else "4100 kr/mån"
+        rows.append((i, 1, "hot", base + dt.timedelta(hours=i), rent, "40 kvm"))
+    rows += [(1000, 2, "b", base, "5000 kr/mån", "30 kvm"), (1001, 3, "b", base + dt.timedelta(days=1), None, "30 kvm"),
+             (1002, 4, "b", base + dt.timedelta(days=2), "5000 kr/mån", "31 kvm")]
+    details = spark.createDataFrame(rows, "fetch_id long, run_id long, url string, fetched_at timestamp, "
+                                          "rent string, size string")
+    got = sorted((r.url, r.fetch_id, r.previous_fetch_id) for r in pl.price_changes_from(details).collect())
+    assert got == [("b", 1002, 1000), ("hot", 120, 119)]
