@@ -37,6 +37,9 @@ def assign_ranges(df: DataFrame, order_col: str, pieces: int | None = None) -> D
     numeric = df.select(F.col(order_col).cast("double").alias("_o")).where(F.col("_o").isNotNull())
     bounds = numeric.approxQuantile("_o", probs, 1.0 / (4 * n)) if n > 1 else []
     splits = [float("-inf")] + sorted({b for b in bounds if b == b}) + [float("inf")]
+    if len(splits) < 3:
+        # No boundary (no values, or all equal): one range holds everything.
+        return df.withColumn(_RANGE, F.lit(0.0))
     bucketizer = Bucketizer(splits=splits, inputCol="_o_range_src", outputCol=_RANGE,
                             handleInvalid="keep")
     staged = df.withColumn("_o_range_src", F.col(order_col).cast("double"))
