@@ -19,7 +19,8 @@ from tablewise.operators import summaries
 from tablewise.operators.ordering import attach_one_row
 from tablewise.operators.quantiles import approx_quantiles, exact_quantiles
 from tablewise.session import new_output_dir
-from tablewise.sources.tables import read_table
+from tablewise.sources.tables import (BIKE_BUYER_SCHEMA, CREDIT_SCHEMA, CUSTOMER_FILE_SCHEMA, MONTH_SPEND_SCHEMA,
+                                      read_table)
 
 NUMERIC_CUSTOMER_COLUMNS = ["customer_id", "home_owner_flag", "number_cars_owned",
                             "number_children_at_home", "total_children", "yearly_income"]
@@ -531,3 +532,112 @@ CUSTOMER_DESCRIBE_SQL = "\nUNION ALL\n".join(
        MIN({c})::DOUBLE AS min, QUANTILE_CONT({c}, 0.25) AS q25, QUANTILE_CONT({c}, 0.5) AS median,
        QUANTILE_CONT({c}, 0.75) AS q75, MAX({c})::DOUBLE AS max FROM shoppers"""
     for c in NUMERIC_CUSTOMER_COLUMNS)
+
+_CUSTOMER_FIELDS = [f.name for f in CUSTOMER_FILE_SCHEMA.fields]
+_STRING_FIELDS = {f.name for f in CUSTOMER_FILE_SCHEMA.fields if f.dataType.typeName() == "string"}
+
+
+def _missing_sql(table: str) -> str:
+    parts = []
+    for c in _CUSTOMER_FIELDS:
+        cond = f"{c} IS NULL"
+        if c in _STRING_FIELDS:
+            cond += f" OR regexp_full_match({c}, '\\s*') OR {c} IN ('NA', 'NULL')"
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                     f"COUNT(*) FILTER (WHERE {cond})::BIGINT AS n_missing, COUNT(*)::BIGINT AS n_rows FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_COUNTS_SQL = _missing_sql("shoppers") + "\nUNION ALL\n" + _missing_sql("prospects")
+
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*)::BIGINT AS n_rows, {len(schema.fields)}::INTEGER AS n_columns, "
+    f"[{', '.join(repr(f.name + ':' + f.dataType.simpleString()) for f in schema.fields)}] AS column_types FROM {name}"
+    for name, schema in (("shoppers", CUSTOMER_FILE_SCHEMA), ("month_spend", MONTH_SPEND_SCHEMA),
+                         ("bike_buyer", BIKE_BUYER_SCHEMA), ("prospects", CUSTOMER_FILE_SCHEMA),
+                         ("credit_accounts", CREDIT_SCHEMA)))
+
+CUSTOMER_QUARANTINE_SQL = """
+WITH versions AS (
+  SELECT customer_id, COUNT(DISTINCT s) AS n_versions FROM shoppers s GROUP BY customer_id
+), checked AS (
+  SELECT s.customer_id, s.birth_date, s.yearly_income,
+         CASE WHEN regexp_full_match(s.birth_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN try_strptime(s.birth_date, '%m/%d/%Y')::DATE END AS bd,
+         s.gender, s.number_cars_owned, s.number_children_at_home, s.total_children, v.n_versions
+  FROM shoppers s JOIN versions v ON s.customer_id = v.customer_id
+)
+SELECT customer_id, birth_date, yearly_income, reasons FROM (
+  SELECT customer_id, birth_date, yearly_income,
+         list_sort(list_filter([
+           CASE WHEN bd IS NULL OR bd > DATE '1998-01-01' THEN 'bad_birth_date' END,
+           CASE WHEN yearly_income IS NULL OR yearly_income <= 0 THEN 'bad_income' END,
+           CASE WHEN gender IS NULL OR number_cars_owned IS NULL OR number_children_at_home IS NULL
+                     OR total_children IS NULL THEN 'missing_feature' END,
+           CASE WHEN n_versions > 1 THEN 'conflicting_id' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM checked
+) WHERE len(reasons) > 0
+"""
+
+_HIST_VALUES_SQL = PROFILE_SQL + """
+, measured AS (
+  SELECT *, CASE WHEN yearly_income > 0 THEN ln(yearly_income) END AS log_income,
+         CASE WHEN ave_month_spend > 0 THEN ln(ave_month_spend) END AS log_spend FROM profile
+), vals AS (
+  SELECT 'number_cars_owned' AS column_name, number_cars_owned::DOUBLE AS x FROM measured
+  UNION ALL SELECT 'number_children_at_home', number_children_at_home FROM measured
+  UNION ALL SELECT 'total_children', total_children FROM measured
+  UNION ALL SELECT 'yearly_income', yearly_income FROM measured
+  UNION ALL SELECT 'log_income', log_income FROM measured
+  UNION ALL SELECT 'ave_month_spend', ave_month_spend FROM measured
+  UNION ALL SELECT 'log_spend', log_spend FROM measured
+)
+"""
+
+NUMERIC_HISTOGRAMS_SQL = _HIST_VALUES_SQL + """
+, layout AS (
+  SELECT column_name,
+         CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
+         CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi
+  FROM vals WHERE x IS NOT NULL GROUP BY column_name
+), sized AS (SELECT *, (hi - lo) / 10 AS w FROM layout)
+, guessed AS (
+  SELECT v.column_name, v.x, s.lo, s.w,
+         LEAST(GREATEST(FLOOR((v.x - s.lo) / s.w)::BIGINT + 1, 1), 10) AS g
+  FROM vals v JOIN sized s USING (column_name) WHERE v.x IS NOT NULL
+), binned AS (
+  SELECT column_name,
+         CASE WHEN x < lo + (g - 1) * w AND g > 1 THEN g - 1
+              WHEN x >= lo + g * w AND g < 10 THEN g + 1 ELSE g END AS bin
+  FROM guessed
+), counts AS (SELECT column_name, bin, COUNT(*) AS n FROM binned GROUP BY column_name, bin)
+SELECT s.column_name, b.bin::INTEGER AS bin, s.lo + (b.bin - 1) * s.w AS lower,
+       CASE WHEN b.bin = 10 THEN s.hi ELSE s.lo + b.bin * s.w END AS upper,
+       COALESCE(c.n, 0)::BIGINT AS n
+FROM sized s CROSS JOIN generate_series(1, 10) AS b(bin)
+LEFT JOIN counts c ON c.column_name = s.column_name AND c.bin = b.bin
+"""
+
+BOX_STATS_BY_BUYER_SQL = PROFILE_SQL + """
+, vals AS (
+  SELECT 'number_cars_owned' AS column_name, bike_buyer, number_cars_owned::DOUBLE AS x FROM profile
+  UNION ALL SELECT 'number_children_at_home', bike_buyer, number_children_at_home FROM profile
+  UNION ALL SELECT 'total_children', bike_buyer, total_children FROM profile
+  UNION ALL SELECT 'yearly_income', bike_buyer, yearly_income FROM profile
+), clean AS (SELECT * FROM vals WHERE bike_buyer IN (0, 1) AND x IS NOT NULL)
+, quarts AS (
+  SELECT column_name, bike_buyer, COUNT(*)::BIGINT AS n, QUANTILE_CONT(x, 0.25) AS q1,
+         QUANTILE_CONT(x, 0.5) AS median, QUANTILE_CONT(x, 0.75) AS q3
+  FROM clean GROUP BY column_name, bike_buyer
+), whiskers AS (
+  SELECT q.column_name, q.bike_buyer, q.n, q.q1, q.median, q.q3,
+         LEAST(q.q1, MIN(c.x) FILTER (WHERE c.x >= q.q1 - 1.5 * (q.q3 - q.q1))) AS lower_whisker,
+         GREATEST(q.q3, MAX(c.x) FILTER (WHERE c.x <= q.q3 + 1.5 * (q.q3 - q.q1))) AS upper_whisker
+  FROM quarts q JOIN clean c USING (column_name, bike_buyer)
+  GROUP BY q.column_name, q.bike_buyer, q.n, q.q1, q.median, q.q3
+)
+SELECT w.column_name, w.bike_buyer, w.n, w.q1, w.median, w.q3, w.lower_whisker, w.upper_whisker,
+       COUNT(*) FILTER (WHERE c.x < w.lower_whisker OR c.x > w.upper_whisker)::BIGINT AS n_outliers
+FROM whiskers w JOIN clean c USING (column_name, bike_buyer)
+GROUP BY ALL
+"""

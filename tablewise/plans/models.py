@@ -16,7 +16,7 @@ from tablewise.functions import customers as cf
 from tablewise.operators import evaluation as ev
 from tablewise.operators import features as fe
 from tablewise.operators import models as mo
-from tablewise.plans.customers import basic_reasons, load_profile, sorted_reasons, with_derived
+from tablewise.plans.customers import PROFILE_SQL, basic_reasons, load_profile, sorted_reasons, with_derived
 from tablewise.session import new_output_dir
 from tablewise.sources.tables import read_table
 
@@ -278,3 +278,49 @@ def run_spend_regression(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 def spend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_spend_regression(spark, data_dir, new_output_dir(spark, "spend_regression"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BUYER_TRAINING_ROWS_SQL = PROFILE_SQL + """
+, training AS (
+  SELECT *, CASE WHEN yearly_income > 0 THEN ln(yearly_income) END AS log_income FROM profile
+)
+, buyer_rows AS (
+  SELECT * FROM training
+  WHERE bike_buyer IS NOT NULL AND age_band IS NOT NULL AND country_region_name IS NOT NULL
+    AND education IS NOT NULL AND occupation IS NOT NULL AND gender IS NOT NULL AND marital_status IS NOT NULL
+    AND number_cars_owned IS NOT NULL AND number_children_at_home IS NOT NULL AND total_children IS NOT NULL
+    AND log_income IS NOT NULL
+)
+"""
+
+CATEGORY_INDEX_SQL = BUYER_TRAINING_ROWS_SQL + """
+SELECT column_name, level, (ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY level) - 1)::INTEGER
+         AS level_index, n_rows
+FROM (
+  SELECT column_name, level, COUNT(*)::BIGINT AS n_rows FROM (
+    SELECT 'age_band' AS column_name, age_band AS level FROM buyer_rows
+    UNION ALL SELECT 'country_region_name', country_region_name FROM buyer_rows
+    UNION ALL SELECT 'education', education FROM buyer_rows
+    UNION ALL SELECT 'occupation', occupation FROM buyer_rows
+    UNION ALL SELECT 'gender', gender FROM buyer_rows
+    UNION ALL SELECT 'marital_status', marital_status FROM buyer_rows
+  ) GROUP BY column_name, level
+)
+"""
+
+STANDARDIZE_FEATURES_SQL = BUYER_TRAINING_ROWS_SQL + """
+, moments AS (
+  SELECT AVG(number_cars_owned) AS m1, COALESCE(NULLIF(STDDEV_POP(number_cars_owned), 0), 1) AS s1,
+         AVG(number_children_at_home) AS m2, COALESCE(NULLIF(STDDEV_POP(number_children_at_home), 0), 1) AS s2,
+         AVG(total_children) AS m3, COALESCE(NULLIF(STDDEV_POP(total_children), 0), 1) AS s3,
+         AVG(yearly_income) AS m4, COALESCE(NULLIF(STDDEV_POP(yearly_income), 0), 1) AS s4,
+         AVG(log_income) AS m5, COALESCE(NULLIF(STDDEV_POP(log_income), 0), 1) AS s5
+  FROM buyer_rows
+)
+SELECT customer_id, (number_cars_owned - m1) / s1 AS z_cars, (number_children_at_home - m2) / s2 AS z_children_at_home,
+       (total_children - m3) / s3 AS z_total_children, (yearly_income - m4) / s4 AS z_income,
+       (log_income - m5) / s5 AS z_log_income
+FROM buyer_rows, moments
+"""
