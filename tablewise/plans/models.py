@@ -324,3 +324,33 @@ SELECT customer_id, (number_cars_owned - m1) / s1 AS z_cars, (number_children_at
        (log_income - m5) / s5 AS z_log_income
 FROM buyer_rows, moments
 """
+
+PROSPECT_QUARANTINE_SQL = BUYER_TRAINING_ROWS_SQL + """
+, p_dated AS (
+  SELECT p.*, CASE WHEN regexp_full_match(p.birth_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                   THEN try_strptime(p.birth_date, '%m/%d/%Y')::DATE END AS pbd
+  FROM prospects p
+), p_aged AS (
+  SELECT *, CASE WHEN pbd <= DATE '1998-01-01' THEN
+              (1998 - year(pbd)) - CASE WHEN pbd + to_years(1998 - year(pbd)) > DATE '1998-01-01' THEN 1 ELSE 0 END
+            END AS page FROM p_dated
+), p_banded AS (
+  SELECT *, CASE WHEN page < 25 THEN '<25' WHEN page <= 45 THEN '25-45' WHEN page <= 55 THEN 'other'
+                 WHEN page > 55 THEN '>55' END AS pband FROM p_aged
+)
+SELECT customer_id, reasons FROM (
+  SELECT customer_id, list_sort(list_filter([
+      CASE WHEN pbd IS NULL OR pbd > DATE '1998-01-01' THEN 'bad_birth_date' END,
+      CASE WHEN yearly_income IS NULL OR yearly_income <= 0 THEN 'bad_income' END,
+      CASE WHEN gender IS NULL OR number_cars_owned IS NULL OR number_children_at_home IS NULL
+                OR total_children IS NULL THEN 'missing_feature' END,
+      CASE WHEN (country_region_name IS NOT NULL AND country_region_name NOT IN (SELECT country_region_name FROM buyer_rows))
+             OR (education IS NOT NULL AND education NOT IN (SELECT education FROM buyer_rows))
+             OR (occupation IS NOT NULL AND occupation NOT IN (SELECT occupation FROM buyer_rows))
+             OR (gender IS NOT NULL AND gender NOT IN (SELECT gender FROM buyer_rows))
+             OR (marital_status IS NOT NULL AND marital_status NOT IN (SELECT marital_status FROM buyer_rows))
+             OR (pband IS NOT NULL AND pband NOT IN (SELECT age_band FROM buyer_rows))
+           THEN 'unseen_level' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM p_banded
+) WHERE len(reasons) > 0
+"""
