@@ -5,8 +5,6 @@ All are native Spark expressions, so they run inside whole-stage codegen.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,6 +70,3 @@ def positive_log(value: Column) -> Column:
 def round_half_even(value: Column, digits: int = 0) -> Column:
     return F.bround(value, digits)
 
-
-def as_of_date(as_of: str = AGE_AS_OF) -> _dt.date:
-    return _dt.date.fromisoformat(as_of)

@@ -29,7 +29,6 @@ from tablewise.shipping import ship_package
 from tablewise.sources.tables import SCHEMAS
 
 # How late a page may arrive after its run finished.
-PAGE_LATENESS = "72 hours"
 PAGE_LATENESS_HOURS = 72
 
 
