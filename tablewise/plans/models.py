@@ -9,6 +9,7 @@ scores instead of a silently shifted vector.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -354,3 +355,25 @@ SELECT customer_id, reasons FROM (
   FROM p_banded
 ) WHERE len(reasons) > 0
 """
+
+
+# ---------------------------------------------------------------- reuse of saved models
+
+def score_buyers_with_saved_model(spark: SparkSession, model_dir: str, prospects: DataFrame) -> DataFrame:
+    """Score customer rows with a buyer model saved by ``run_buyer_classifier``
+    (its ``model`` folder): the stored levels and moments encode the rows,
+    the stored logistic model scores them."""
+    spec = fe.load_spec(spark, f"{model_dir}/spec")
+    model = LogisticRegressionModel.load(f"{model_dir}/logistic")
+    return score_buyers(with_derived(prospects), spec, model).select(
+        "customer_id", F.col("p1").alias("p_buyer"),
+        (F.col("p1") > DECISION_THRESHOLD).cast("int").alias("predicted_buyer"))
+
+
+def predict_spend_with_saved_model(spark: SparkSession, model_dir: str, prospects: DataFrame) -> DataFrame:
+    """Predict spend for customer rows with a model saved by
+    ``run_spend_regression`` (its ``model`` folder)."""
+    spec = fe.load_spec(spark, f"{model_dir}/spec")
+    table = {r.feature: r.coefficient for r in spark.read.parquet(f"{model_dir}/coefficients").collect()}
+    coefficients = [table[name] for name in spec.names]
+    return predict_spend(with_derived(prospects), spec, coefficients, table["intercept"])

@@ -116,3 +116,20 @@ def test_price_changes_match_brute_force(spark, any_dir):
             if (prev["rent"], prev["size"]) != (cur["rent"], cur["size"]):
                 want.append((cur["url"], cur["fetch_id"], prev["fetch_id"], prev["rent"], cur["rent"]))
     assert got == sorted(want)
+
+
+def test_saved_models_reload_to_the_same_scores(spark, data_root, tmp_path):
+    mid = os.path.join(data_root, "sf0.01")
+    prospects = spark.read.parquet(f"{mid}/prospects.parquet")
+    scores = models.run_buyer_classifier(spark, mid, str(tmp_path / "buyer"))
+    again = models.score_buyers_with_saved_model(spark, str(tmp_path / "buyer" / "model"), prospects)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, scores.collect()), key=repr)
+    predictions = models.run_spend_regression(spark, mid, str(tmp_path / "spend"))
+    again = models.predict_spend_with_saved_model(spark, str(tmp_path / "spend" / "model"), prospects)
+    want = {r.customer_id: r for r in predictions.collect()}
+    for r in again.collect():
+        w = want[r.customer_id]
+        assert (r.predicted_log_spend is None) == (w.predicted_log_spend is None)
+        if r.predicted_log_spend is not None:
+            assert r.predicted_log_spend == pytest.approx(w.predicted_log_spend, rel=1e-12)
+            assert r.predicted_spend == w.predicted_spend
