@@ -1,8 +1,11 @@
-"""Make this package importable on executors.
+"""Make this package importable on Python workers.
 
-Functions passed to ``mapInPandas`` are pickled by reference to their
-module, so Python workers must be able to import ``tablewise``.  The package
-is zipped once per Spark context and distributed with ``addPyFile``.
+Functions passed to ``mapInPandas`` and pandas UDFs are pickled by
+reference to their module, so Python workers must be able to import
+``tablewise``.  On a cluster, ship it with the application
+(``spark-submit --py-files tablewise.zip`` or an installed package); in a
+local session it is zipped once per Spark context and added with
+``addPyFile``.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(root)
