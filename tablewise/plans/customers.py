@@ -641,3 +641,23 @@ SELECT w.column_name, w.bike_buyer, w.n, w.q1, w.median, w.q3, w.lower_whisker,
 FROM whiskers w JOIN clean c USING (column_name, bike_buyer)
 GROUP BY ALL
 """
+
+DENSITY_BY_BUYER_SQL = PROFILE_SQL + """
+, vals AS (
+  SELECT 'number_cars_owned' AS column_name, bike_buyer, number_cars_owned::DOUBLE AS x FROM profile
+  UNION ALL SELECT 'number_children_at_home', bike_buyer, number_children_at_home FROM profile
+  UNION ALL SELECT 'total_children', bike_buyer, total_children FROM profile
+  UNION ALL SELECT 'yearly_income', bike_buyer, yearly_income FROM profile
+), clean AS (SELECT * FROM vals WHERE bike_buyer IN (0, 1) AND x IS NOT NULL)
+, stats AS (
+  SELECT column_name, bike_buyer, COUNT(*) AS n, STDDEV_SAMP(x) * POW(COUNT(*), -0.2) AS h, MIN(x) AS a, MAX(x) AS b
+  FROM clean GROUP BY column_name, bike_buyer HAVING COUNT(*) >= 2 AND STDDEV_SAMP(x) > 0
+), grid AS (
+  SELECT s.*, g.point, (s.a - 2 * s.h) + (g.point - 1) * ((s.b - s.a + 4 * s.h) / 99) AS gx
+  FROM stats s CROSS JOIN generate_series(1, 100) AS g(point)
+)
+SELECT g.column_name, g.bike_buyer, g.point::INTEGER AS point, g.gx AS x,
+       SUM(EXP(-0.5 * ((g.gx - c.x) / g.h) ^ 2)) / (SQRT(2 * PI()) * g.n * g.h) AS density, g.h AS bandwidth
+FROM grid g JOIN clean c USING (column_name, bike_buyer)
+GROUP BY g.column_name, g.bike_buyer, g.point, g.gx, g.n, g.h
+"""
