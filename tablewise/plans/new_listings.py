@@ -49,14 +49,21 @@ def process_runs(spark: SparkSession, runs: DataFrame, index_pages: DataFrame, d
     pending.write.mode("overwrite").parquet(f"{state_dir}/pending/batch={batch}")
     pending_runs = spark.read.parquet(f"{state_dir}/pending/batch={batch}")
     if not pending_runs.isEmpty():
-        all_cards = pl.run_cards(pl.cards_from_pages(index_pages), ok)
+        # Run ids grow with start time, so the pending runs' id range selects
+        # the recent end of the page store; the filter reaches the Parquet
+        # scan and older pages are never read or parsed.
+        lo, hi = pending_runs.agg(F.min("run_id"), F.max("run_id")).first()
+        in_range = F.col("run_id").between(lo, hi)
+        all_cards = pl.run_cards(pl.cards_from_pages(index_pages.where(in_range)), ok)
         cards = all_cards.join(pending_runs.select("run_id"), on="run_id", how="left_semi")
         snaps = pl.snapshots(cards)
         snaps.write.mode("overwrite").parquet(f"{state_dir}/snapshots/batch={batch}")
-        earlier = read_state_table(spark, state_dir, "snapshots", commits, snaps.schema)
+        needed = pending_runs.where(F.col("prev_run_id").isNotNull()).select(F.col("prev_run_id").alias("run_id"))
+        earlier = read_state_table(spark, state_dir, "snapshots", commits, snaps.schema) \
+            .join(needed, on="run_id", how="left_semi")
         previous = earlier.unionByName(
             spark.read.parquet(f"{state_dir}/snapshots/batch={batch}").select(*snaps.columns))
-        details = pl.details_from_pages(detail_pages)
+        details = pl.details_from_pages(detail_pages.where(in_range))
         outbox = pl.new_listing_outbox(pending_runs, cards, details, previous, subscribers)
         outbox.select(*OUTBOX_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/outbox/batch={batch}")
         pending_runs.select("run_id").write.mode("overwrite").parquet(f"{state_dir}/commits/batch={batch}")
