@@ -119,10 +119,19 @@ def _ordered_body(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e[line_col]), "").alias("body"))
 
 
-def load_listing_inputs(spark: SparkSession, data_dir: str):
-    runs = ok_runs(read_table(spark, data_dir, "crawl_runs"))
-    cards = run_cards(cards_from_pages(read_table(spark, data_dir, "index_pages")), runs)
-    details = details_from_pages(read_table(spark, data_dir, "detail_pages"))
+def load_listing_inputs(spark: SparkSession, data_dir: str, first_run: int | None = None,
+                        last_run: int | None = None):
+    """Completed runs, their valid cards and the extracted details.  An
+    optional run-id range is applied to the raw tables, so the filter
+    reaches the Parquet scans and pages outside it are never parsed."""
+    cond = F.lit(True)
+    if first_run is not None:
+        cond = cond & (F.col("run_id") >= first_run)
+    if last_run is not None:
+        cond = cond & (F.col("run_id") <= last_run)
+    runs = ok_runs(read_table(spark, data_dir, "crawl_runs")).where(cond)
+    cards = run_cards(cards_from_pages(read_table(spark, data_dir, "index_pages").where(cond)), runs)
+    details = details_from_pages(read_table(spark, data_dir, "detail_pages").where(cond))
     return runs, cards, details
 
 
@@ -140,11 +149,7 @@ def run_listing_digest(spark: SparkSession, data_dir: str, output_dir: str,
                        first_run: int | None = None, last_run: int | None = None) -> DataFrame:
     """Job: digest every completed run with ``first_run <= run_id <= last_run``
     and write one row per run to ``output_dir``."""
-    runs, cards, details = load_listing_inputs(spark, data_dir)
-    for bound, op in ((first_run, "ge"), (last_run, "le")):
-        if bound is not None:
-            cond = (F.col("run_id") >= bound) if op == "ge" else (F.col("run_id") <= bound)
-            runs, cards, details = runs.where(cond), cards.where(cond), details.where(cond)
+    runs, cards, details = load_listing_inputs(spark, data_dir, first_run, last_run)
     listing_digest_from(runs, cards, details).write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)
 

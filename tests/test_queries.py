@@ -133,3 +133,12 @@ def test_saved_models_reload_to_the_same_scores(spark, data_root, tmp_path):
         if r.predicted_log_spend is not None:
             assert r.predicted_log_spend == pytest.approx(w.predicted_log_spend, rel=1e-12)
             assert r.predicted_spend == w.predicted_spend
+
+
+def test_digest_of_a_run_range_equals_the_full_digest_rows(spark, mid_dir, tmp_path):
+    full = {r.run_id: tuple(r) for r in listings.run_listing_digest(spark, mid_dir, str(tmp_path / "all")).collect()}
+    ids = sorted(full)
+    lo, hi = ids[len(ids) // 3], ids[2 * len(ids) // 3]
+    part = listings.run_listing_digest(spark, mid_dir, str(tmp_path / "part"), lo, hi).collect()
+    assert {r.run_id for r in part} == {i for i in ids if lo <= i <= hi}
+    assert all(full[r.run_id] == tuple(r) for r in part)
