@@ -12,7 +12,7 @@ def _values(spark, values=VALUES, group="g"):
     return spark.createDataFrame([(group, v) for v in values], "g string, value double")
 
 
-def test_describe_matches_reference_numbers(spark):
+def test_describe_matches_known_values(spark):
     row = summaries.describe(_values(spark), ["value"]).first()
     assert row.n == 6 and row.mean == pytest.approx(6.0)
     assert (row.q25, row.median, row.q75) == pytest.approx((2.25, 3.5, 4.75))
