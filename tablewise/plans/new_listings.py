@@ -112,3 +112,31 @@ def search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
               "n_fallback_messages", "n_new_items"]
     out = run_counts.join(links, on="search_id", how="left").join(messages, on="search_id", how="left")
     return out.select("search_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def digest_volume_per_subscriber(outbox: DataFrame, runs: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per subscription: outbox messages of its search sent while it was
+    active (subscribed at or before the run start, not yet unsubscribed),
+    split into messages with and without news, and the listings received."""
+    sent = outbox.join(runs.select("run_id", "started_at"), on="run_id", how="inner")
+    subs = subscribers.select("subscriber_id", "search_id", F.lower(F.trim("address")).alias("address"),
+                              "subscribed_at", "unsubscribed_at")
+    received = subs.join(sent, on="search_id", how="inner").where(
+        (F.col("subscribed_at") <= F.col("started_at"))
+        & (F.col("unsubscribed_at").isNull() | (F.col("unsubscribed_at") > F.col("started_at"))))
+    counts = received.groupBy("subscriber_id").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("n_items") > 0).alias("n_news_messages"),
+        F.count_if(F.col("n_items") == 0).alias("n_fallback_messages"), F.sum("n_items").alias("n_items"))
+    out = subs.select("subscriber_id", "search_id", "address").join(counts, on="subscriber_id", how="left")
+    return out.select("subscriber_id", "search_id", "address",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("n_messages", "n_news_messages", "n_fallback_messages", "n_items")])
+
+
+def subscriber_digest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many incremental digests each subscription received, with and
+    without news, over the whole period."""
+    runs, cards, details = pl.load_listing_inputs(spark, data_dir)
+    subscribers = read_table(spark, data_dir, "subscribers")
+    outbox = pl.new_listing_outbox(runs, cards, details, pl.snapshots(cards), subscribers)
+    return digest_volume_per_subscriber(outbox, runs, subscribers)

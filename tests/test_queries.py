@@ -142,3 +142,22 @@ def test_digest_of_a_run_range_equals_the_full_digest_rows(spark, mid_dir, tmp_p
     part = listings.run_listing_digest(spark, mid_dir, str(tmp_path / "part"), lo, hi).collect()
     assert {r.run_id for r in part} == {i for i in ids if lo <= i <= hi}
     assert all(full[r.run_id] == tuple(r) for r in part)
+
+
+def test_subscriber_volume_matches_brute_force(spark, any_dir):
+    runs, cards, details = listings.load_listing_inputs(spark, any_dir)
+    subscribers = spark.read.parquet(f"{any_dir}/subscribers.parquet")
+    outbox = listings.new_listing_outbox(runs, cards, details, listings.snapshots(cards), subscribers)
+    got = {r.subscriber_id: r for r in new_listings.digest_volume_per_subscriber(outbox, runs, subscribers).collect()}
+    sent = outbox.join(runs.select("run_id", "started_at"), "run_id").toPandas()
+    subs = subscribers.toPandas()
+    assert set(got) == set(subs["subscriber_id"])
+    for s in subs.itertuples():
+        mine = sent[(sent.search_id == s.search_id) & (sent.started_at >= s.subscribed_at)]
+        if s.unsubscribed_at is not None and s.unsubscribed_at == s.unsubscribed_at:
+            mine = mine[mine.started_at < s.unsubscribed_at]
+        r = got[s.subscriber_id]
+        assert r.address == s.address.strip().lower()
+        assert (r.n_messages, r.n_news_messages, r.n_items) == (
+            len(mine), int((mine.n_items > 0).sum()), int(mine.n_items.sum()))
+        assert r.n_messages == r.n_news_messages + r.n_fallback_messages
