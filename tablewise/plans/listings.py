@@ -421,3 +421,24 @@ def price_changes_from(details: DataFrame) -> DataFrame:
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing, the fetches in which its rent or size text changed."""
     return price_changes_from(details_from_pages(read_table(spark, data_dir, "detail_pages")))
+
+
+def queue_trend_from(cards: DataFrame, details: DataFrame) -> DataFrame:
+    """Per (area, week of the run's start, queue rank): eligible cards (a
+    listing once per run) and their share of the area's eligible cards that
+    week.  Weeks start on Monday, in UTC."""
+    eligible = cards_with_details(cards, details).where(is_eligible())
+    day = lf.utc_date(F.col("started_at"))
+    monday = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+    per_run = eligible.select("run_id", "link", "queue_rank", area_key(F.col("area")).alias("area_key"),
+                              monday.alias("week")).distinct()
+    counts = per_run.groupBy("area_key", "week", "queue_rank").agg(F.count(F.lit(1)).alias("n_cards"))
+    totals = counts.groupBy("area_key", "week").agg(F.sum("n_cards").alias("_total"))
+    return counts.join(totals, on=["area_key", "week"], how="inner").select(
+        "area_key", "week", "queue_rank", "n_cards", (F.col("n_cards") / F.col("_total")).alias("share"))
+
+
+def area_queue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How eligible listings of each area spread over queue ranks, week by week."""
+    _runs, cards, details = load_listing_inputs(spark, data_dir)
+    return queue_trend_from(cards, details)

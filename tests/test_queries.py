@@ -161,3 +161,30 @@ def test_subscriber_volume_matches_brute_force(spark, any_dir):
         assert (r.n_messages, r.n_news_messages, r.n_items) == (
             len(mine), int((mine.n_items > 0).sum()), int(mine.n_items.sum()))
         assert r.n_messages == r.n_news_messages + r.n_fallback_messages
+
+
+def test_area_queue_trend_matches_brute_force(spark, any_dir):
+    import datetime as dt
+    import unicodedata
+    runs, cards, details = listings.load_listing_inputs(spark, any_dir)
+    got = {(r.area_key, r.week, r.queue_rank): (r.n_cards, r.share)
+           for r in listings.queue_trend_from(cards, details).collect()}
+    eligible = listings.cards_with_details(cards, details).where(listings.is_eligible()).select(
+        "run_id", "link", "queue_rank", "area", "started_at").toPandas()
+    want_counts = {}
+    seen = set()
+    for r in eligible.itertuples():
+        area = unicodedata.normalize("NFC", r.area.strip())
+        day = r.started_at.tz_convert("UTC").date() if r.started_at.tzinfo else r.started_at.date()
+        week = day - dt.timedelta(days=day.weekday())
+        key = (r.run_id, r.link, r.queue_rank, area, week)
+        if key in seen:
+            continue
+        seen.add(key)
+        want_counts[(area, week, r.queue_rank)] = want_counts.get((area, week, r.queue_rank), 0) + 1
+    assert {k: v[0] for k, v in got.items()} == want_counts
+    totals = {}
+    for (area, week, _), n in want_counts.items():
+        totals[(area, week)] = totals.get((area, week), 0) + n
+    for k, (n, share) in got.items():
+        assert share == pytest.approx(n / totals[k[:2]])
