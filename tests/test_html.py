@@ -73,3 +73,60 @@ def test_extract_cards_as_a_spark_job(spark):
     assert len(rows) == 4
     assert rows[0].link == "https://hyresratt.example/lagenhet/1/"
     assert rows[2].link is None and rows[3].link is None
+
+
+def test_age_text_agrees_with_a_regex_reading_of_every_page(spark, data_root):
+    import html as htmllib
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from tablewise.functions.listings import AGE_MARKER
+    from tablewise.plans.listings import details_from_pages
+    from tablewise.sources.tables import read_table
+
+    mid = os.path.join(data_root, "sf0.01")
+    pages = pq.read_table(os.path.join(mid, "detail_pages.parquet"),
+                          columns=["fetch_id", "http_status", "html"]).to_pandas()
+    pages = pages[(pages.http_status == 200) & pages.html.notna()].drop_duplicates("fetch_id")
+    hidden = re.compile(r"<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>", re.S | re.I)
+
+    def age_text(page):
+        text = htmllib.unescape(re.sub(r"<[^>]+>", "", hidden.sub("", page)))
+        i = text.find(AGE_MARKER)
+        return None if i < 0 else text[i + len(AGE_MARKER):i + len(AGE_MARKER) + 2]
+
+    want = {f: age_text(h) for f, h in zip(pages.fetch_id, pages.html)}
+    got = {r.fetch_id: (r.age_text, r.reason) for r in
+           details_from_pages(read_table(spark, mid, "detail_pages")).select("fetch_id", "age_text", "reason").collect()}
+    assert set(got) == set(want)
+    for fetch_id, (text, reason) in got.items():
+        if reason == "no_age":
+            assert want[fetch_id] is None
+        else:
+            assert text == want[fetch_id]
+
+
+def test_card_counts_agree_with_a_regex_reading_of_every_page(spark, data_root):
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from tablewise.plans.listings import cards_from_pages
+    from tablewise.sources.tables import read_table
+
+    mid = os.path.join(data_root, "sf0.01")
+    pages = pq.read_table(os.path.join(mid, "index_pages.parquet"), columns=["page_id", "html"]).to_pandas()
+    pages = pages.drop_duplicates("page_id")
+    hidden = re.compile(r"<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>", re.S | re.I)
+    div_class = re.compile(r"<div\b[^>]*\bclass\s*=\s*[\"']([^\"']*)[\"']", re.I)
+
+    def n_cards(page):
+        return sum("m-apartment-card" in c.split() for c in div_class.findall(hidden.sub("", page)))
+
+    want = {p: n_cards(h) for p, h in zip(pages.page_id, pages.html)}
+    counts = cards_from_pages(read_table(spark, mid, "index_pages")).groupBy("page_id").count().collect()
+    got = {r.page_id: r["count"] for r in counts}
+    assert {p: n for p, n in want.items() if n} == got
