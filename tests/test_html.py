@@ -130,3 +130,50 @@ def test_card_counts_agree_with_a_regex_reading_of_every_page(spark, data_root):
     counts = cards_from_pages(read_table(spark, mid, "index_pages")).groupBy("page_id").count().collect()
     got = {r.page_id: r["count"] for r in counts}
     assert {p: n for p, n in want.items() if n} == got
+
+
+def test_queue_rank_agrees_with_a_strptime_loop_on_every_page(spark, data_root):
+    import datetime as dt
+    import html as htmllib
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from tablewise.plans.listings import details_from_pages
+    from tablewise.sources.tables import read_table
+
+    mid = os.path.join(data_root, "sf0.01")
+    pages = pq.read_table(os.path.join(mid, "detail_pages.parquet"),
+                          columns=["fetch_id", "http_status", "html"]).to_pandas()
+    pages = pages[(pages.http_status == 200) & pages.html.notna()].drop_duplicates("fetch_id")
+    hidden = re.compile(r"<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>", re.S | re.I)
+    box = re.compile(r"<div\b[^>]*\bid=\"statistik-box\"[^>]*\bclass=\"box secondary\"[^>]*>(.*?)</div>", re.S)
+    cutoff = dt.datetime(2012, 2, 6)
+
+    def rank(page):
+        m = box.search(hidden.sub("", page))
+        if m is None:
+            return ("no_queue_box", None)
+        text = htmllib.unescape(re.sub(r"<[^>]+>", "", m.group(1)))
+        i = text.find("2")
+        if i < 0:
+            return ("no_queue_dates", None)
+        for pos, token in enumerate(text[i:i + 32].split(), start=1):
+            try:
+                if dt.datetime.strptime(token, "%Y-%m-%d") >= cutoff:
+                    return (None, pos)
+            except ValueError:
+                return ("bad_queue_date", None)
+        return (None, 4)
+
+    want = {f: rank(h) for f, h in zip(pages.fetch_id, pages.html)}
+    rows = details_from_pages(read_table(spark, mid, "detail_pages")).select(
+        "fetch_id", "reason", "queue_rank").collect()
+    checked = 0
+    for r in rows:
+        if r.reason in ("no_age", "bad_age", "no_rent", "no_size"):
+            continue
+        assert (r.reason, r.queue_rank) == want[r.fetch_id], r.fetch_id
+        checked += 1
+    assert checked > 0.8 * len(rows)
