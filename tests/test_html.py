@@ -177,3 +177,43 @@ def test_queue_rank_agrees_with_a_strptime_loop_on_every_page(spark, data_root):
         assert (r.reason, r.queue_rank) == want[r.fetch_id], r.fetch_id
         checked += 1
     assert checked > 0.8 * len(rows)
+
+
+def test_rent_and_size_agree_with_a_regex_reading_of_every_page(spark, data_root):
+    import html as htmllib
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from tablewise.plans.listings import details_from_pages
+    from tablewise.sources.tables import read_table
+
+    mid = os.path.join(data_root, "sf0.01")
+    pages = pq.read_table(os.path.join(mid, "detail_pages.parquet"),
+                          columns=["fetch_id", "http_status", "html"]).to_pandas()
+    pages = pages[(pages.http_status == 200) & pages.html.notna()].drop_duplicates("fetch_id")
+    hidden = re.compile(r"<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>", re.S | re.I)
+    facts = re.compile(r"<div\b[^>]*\bclass=\"col33\"[^>]*>\s*<div\b[^>]*\bclass=\"inner\"[^>]*>(.*?)</div>", re.S)
+
+    def field(text, unit, width):
+        i = text.find(unit)
+        return None if i < 0 else text[max(i - width, 0):i + len(unit)]
+
+    def fields(page):
+        m = facts.search(hidden.sub("", page))
+        if m is None:
+            return (None, None)
+        text = htmllib.unescape(re.sub(r"<[^>]+>", "", m.group(1)))
+        return (field(text, "kr/mån", 5), field(text, "kvm", 3))
+
+    want = {f: fields(h) for f, h in zip(pages.fetch_id, pages.html)}
+    rows = details_from_pages(read_table(spark, mid, "detail_pages")).select(
+        "fetch_id", "reason", "rent", "size").collect()
+    for r in rows:
+        if r.reason in ("no_age", "bad_age"):
+            continue
+        rent, size = want[r.fetch_id]
+        assert r.rent == rent, r.fetch_id
+        if r.reason != "no_rent":
+            assert r.size == size, r.fetch_id
