@@ -112,3 +112,52 @@ def test_digest_equals_plain_python(spark, data_root, folder):
     got = {r.run_id: (r.n_items, r.body) for r in
            listings.listing_digest_from(*listings.load_listing_inputs(spark, mid_dir)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_outbox_equals_plain_python(spark, data_root, folder, tmp_path):
+    from tablewise.plans import new_listings
+    data_dir = os.path.join(data_root, folder)
+    runs = pq.read_table(os.path.join(data_dir, "crawl_runs.parquet")).to_pandas()
+    ok = runs[runs.status == "ok"].sort_values(["started_at", "run_id"])
+    pages = pq.read_table(os.path.join(data_dir, "index_pages.parquet")).to_pandas().drop_duplicates("page_id")
+    fetches = pq.read_table(os.path.join(data_dir, "detail_pages.parquet")).to_pandas()
+    fetches = fetches[(fetches.http_status == 200) & fetches.html.notna()].drop_duplicates("fetch_id")
+    subs = pq.read_table(os.path.join(data_dir, "subscribers.parquet")).to_pandas()
+    latest = {}
+    for f in fetches.sort_values(["fetched_at", "fetch_id"]).itertuples():
+        latest[(f.run_id, f.url)] = f.html
+    previous_links = {}
+    want = {}
+    for run in ok.itertuples():
+        cards = []
+        for p in pages[pages.run_id == run.run_id].itertuples():
+            for pos, area, href in cards_of(p.html):
+                if area is not None and href is not None:
+                    cards.append((p.page_no, pos, p.page_id, area, BASE_URL + href))
+        seen = previous_links.get(run.search_id, set())
+        entries = []
+        for page_no, pos, page_id, area, link in cards:
+            if link in seen:
+                continue
+            page = latest.get((run.run_id, link))
+            if page is None:
+                continue
+            d = detail_of(page)
+            if d["reason"] is not None or d["max_age"] < 25:
+                continue
+            line = f"{area}{d['age']} år, Köplats: {d['rank']}, {d['rent']}, {d['size']}\n{link}\n \n"
+            entries.append(((d["rank"], d["age"], page_no, pos, page_id), line))
+        previous_links[run.search_id] = {c[4] for c in cards}
+        entries.sort(key=lambda e: e[0])
+        active = subs[(subs.search_id == run.search_id) & (subs.subscribed_at <= run.started_at)
+                      & (subs.unsubscribed_at.isna() | (subs.unsubscribed_at > run.started_at))]
+        recipients = ", ".join(sorted({a.strip().lower() for a in active.address}))
+        if entries:
+            message = ("NEW APARTMENTS!!", "".join(line for _, line in entries))
+        else:
+            message = ("Sad news: Nothing new :(", "Hopefully tomorrow brings better prospects")
+        want[run.run_id] = (run.search_id, len(entries), *message, recipients)
+    outbox = new_listings.run_new_listing_digest(spark, data_dir, str(tmp_path / "state"))
+    got = {r.run_id: (r.search_id, r.n_items, r.subject, r.body, r.recipients) for r in outbox.collect()}
+    assert got == want
