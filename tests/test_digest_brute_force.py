@@ -161,3 +161,34 @@ def test_incremental_outbox_equals_plain_python(spark, data_root, folder, tmp_pa
     outbox = new_listings.run_new_listing_digest(spark, data_dir, str(tmp_path / "state"))
     got = {r.run_id: (r.search_id, r.n_items, r.subject, r.body, r.recipients) for r in outbox.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejects_equal_plain_python(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    runs = pq.read_table(os.path.join(data_dir, "crawl_runs.parquet")).to_pandas()
+    ok_ids = set(runs[runs.status == "ok"].run_id)
+    pages = pq.read_table(os.path.join(data_dir, "index_pages.parquet")).to_pandas().drop_duplicates("page_id")
+    fetches = pq.read_table(os.path.join(data_dir, "detail_pages.parquet")).to_pandas()
+    fetches = fetches[(fetches.http_status == 200) & fetches.html.notna()].drop_duplicates("fetch_id")
+    latest = {}
+    for f in fetches.sort_values(["fetched_at", "fetch_id"]).itertuples():
+        latest[(f.run_id, f.url)] = f.html
+    want = set()
+    for p in pages[pages.run_id.isin(ok_ids)].itertuples():
+        for pos, area, href in cards_of(p.html):
+            if area is None or href is None:
+                continue
+            link = BASE_URL + href
+            page = latest.get((p.run_id, link))
+            if page is None:
+                want.add((p.run_id, p.page_no, pos, link, "no_detail"))
+                continue
+            d = detail_of(page)
+            if d["reason"] is not None:
+                want.add((p.run_id, p.page_no, pos, link, d["reason"]))
+            elif d["max_age"] < 25:
+                want.add((p.run_id, p.page_no, pos, link, "ineligible"))
+    _runs, cards, details = listings.load_listing_inputs(spark, data_dir)
+    got = {tuple(r) for r in listings.listing_rejects_from(cards, details).collect()}
+    assert got == want
