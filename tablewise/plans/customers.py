@@ -661,3 +661,11 @@ SELECT g.column_name, g.bike_buyer, g.point::INTEGER AS point, g.gx AS x,
 FROM grid g JOIN clean c USING (column_name, bike_buyer)
 GROUP BY g.column_name, g.bike_buyer, g.point, g.gx, g.n, g.h
 """
+
+CUSTOMER_PROFILE_BUILD_SQL = PROFILE_SQL + """
+SELECT customer_id, gender, marital_status, country_region_name, education, occupation, home_owner_flag,
+       number_cars_owned, number_children_at_home, total_children, yearly_income, bd AS birth_date,
+       age::INTEGER AS age, age_band, cars_band, kids_band,
+       CASE WHEN yearly_income > 0 THEN ln(yearly_income) END AS log_income, ave_month_spend, bike_buyer
+FROM profile
+"""
