@@ -79,6 +79,21 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def range_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of ``values[s:e]`` for each pair of ``starts`` and ``ends``."""
+    total = np.zeros(len(values) + 1, dtype=np.int64)
+    np.cumsum(values, out=total[1:])
+    return total[ends] - total[starts]
+
+
+def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
+    """Which of ``n`` positions lie within ``length`` after distinct ``starts``."""
+    edges = np.zeros(n + 1, dtype=np.int32)
+    edges[starts] += 1
+    edges[starts + length] -= 1
+    return np.cumsum(edges[:-1]) > 0
+
+
 class Words:
     """The words of a column of texts.
 
@@ -94,6 +109,7 @@ class Words:
         ink[0] = ink[-1] = False
         body = ink[1:-1]
         np.logical_not((self.data == 32) | (self.data - np.uint8(9) <= 4), out=body)
+        self.ink = body
         starts, ends = body & ~ink[:-2], body & ~ink[2:]
         inner = self.offsets[(self.offsets > 0) & (self.offsets < n)]
         starts[inner] = body[inner]
@@ -105,6 +121,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return range_hashes(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
 
+    def windows(self, length: int) -> np.ndarray:
+        """First word of every run of ``length`` words of one text."""
+        first = np.arange(len(self.starts))
+        return first[first + length <= np.repeat(self.first[1:], self.counts)]
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
