@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewise.sources.tables import table_path
 
@@ -10,3 +11,20 @@ from tablewise.sources.tables import table_path
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """All rows of ``documents``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, table))
+
+
+# Up to this many values a table of findings is sent to every executor.
+BROADCAST_VALUES = 8_000_000
+
+
+def attach(docs: DataFrame, findings: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join whole texts with what was found about some of them.
+
+    ``findings`` must be a written table, as it is counted first.  While its
+    keys and list elements stay under a fixed number, it is broadcast and the
+    texts stay where they are; beyond that both sides are shuffled.
+    """
+    lists = [F.size(name) for name, kind in findings.dtypes if kind.startswith("array")]
+    values = F.sum(sum(lists, F.lit(len(keys))))
+    small = (findings.agg(values.alias("n")).first().n or 0) <= BROADCAST_VALUES
+    return docs.join(F.broadcast(findings) if small else findings, keys, how)

@@ -92,6 +92,14 @@ class Profile:
         repeats = order[1:][key[order][1:] == key[order][:-1]]
         return np.bincount(text[repeats], minlength=len(self.texts))
 
+    @cached_property
+    def n_stutters(self) -> np.ndarray:
+        """Words equal to the word before them."""
+        word, text = self.words.hashes(), self.words.text_of_word()
+        again = np.zeros(len(word), dtype=bool)
+        again[1:] = (word[1:] == word[:-1]) & (text[1:] == text[:-1])
+        return range_sums(again, self.words.first[:-1], self.words.first[1:])
+
     @cached_property
     def n_repeat_words(self) -> np.ndarray:
         """Words in runs of eight that the text holds twice or more."""
@@ -113,7 +121,8 @@ Rule = Callable[[Profile], np.ndarray]
 RULES: dict[str, Rule] = {
     "few_words": lambda p: p.n_words < 20,
     "repeated_words": lambda p: 100 * p.n_repeat_words > 30 * p.n_words,
-    "repeated_lines": lambda p: 100 * p.n_dup_lines > 30 * p.n_lines,
+    "repeated_lines": lambda p: (p.n_dup_lines >= 4) & (100 * p.n_dup_lines > 30 * p.n_lines),
+    "stutter": lambda p: 100 * p.n_stutters > 20 * p.n_words,
     "symbols": lambda p: 100 * p.n_symbols > 20 * p.n_words,
     "word_length": lambda p: (p.word_chars < 2 * p.n_words) | (p.word_chars > 15 * p.n_words),
     "few_letters": lambda p: 100 * p.n_letter_words < 60 * p.n_words,
