@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.corpus import attach, read_corpus
+from tablewise.llm.corpus import KEYS, attach, copied_texts, keyed, read_corpus
 from tablewise.llm.texts import BASE, SECOND_BASE, Words, covered, range_hashes, range_sums, small_batches
 from tablewise.session import materialize
 from tablewise.shipping import ship_package
@@ -30,9 +30,6 @@ WINDOW = 50
 # Every difference modulo 31 is one between two of these six.
 PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
 ANCHOR = WINDOW - PERIOD + 1
-NO_ID = (1 << 63) - 1
-# What tells texts apart: rows of one id may hold different texts.
-KEYS = ["rank", "text_key"]
 
 
 def _positions(words: Words, first: np.ndarray) -> np.ndarray:
@@ -91,13 +88,6 @@ def _without(words: Words, spots: pa.Array) -> tuple[np.ndarray, list[bytes]]:
     return removed, kept
 
 
-def _later_copies(docs: DataFrame) -> DataFrame:
-    """Documents whose whole text a document with a smaller id also has."""
-    marked = materialize(docs.select(*KEYS, F.sha2("text", 256).alias("digest")))
-    first = marked.groupBy("digest").agg(F.min("rank").alias("first"))
-    return marked.join(first, "digest").where("first < rank").select(*KEYS).distinct()
-
-
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document without the words of windows that an earlier one holds.
 
@@ -108,10 +98,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     columns are left out.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(id_col, F.lit(NO_ID)).cast("long").alias("rank"),
-                       F.coalesce(text_col, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-
-    copies = materialize(_later_copies(docs))
+    docs = keyed(docs, id_col, text_col)
+    copies = materialize(copied_texts(docs).where("later").select(*KEYS))
     originals = attach(docs, copies, KEYS, "left_anti")
     anchors = _scan(originals, "anchor long, rank long, text_key long, spot int", _anchors)
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
