@@ -272,16 +272,17 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Per document, the number of token ids and SHA-256 digests of the ids
-    and of the text decoded from them; the second equals the digest of the
-    text itself."""
+    """Per document, the number of token ids, SHA-256 digests of the ids and
+    of the text decoded from them, and the ids.  The second digest equals that
+    of the text itself."""
     return decode(encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token digests of all documents."""
-    return token_digests(read_corpus(spark, data_dir))
+    return token_digests(read_corpus(spark, data_dir)).drop("token_ids")

@@ -22,12 +22,12 @@ KEYS = ["rank", "text_key"]
 NO_ID = (1 << 63) - 1
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text`` and the two keys of every row.  A null text is empty;
-    a document without an id ranks after all others."""
+def keyed(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
+    """``id``, ``text``, the two keys and columns ``more`` of every row.  A
+    null text is empty; a document without an id ranks after all others."""
     return docs.select(
         F.col(id_col).alias("id"), F.coalesce(id_col, F.lit(NO_ID)).cast("long").alias("rank"),
-        F.coalesce(text_col, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+        F.coalesce(text_col, F.lit("")).alias("text"), *more).withColumn("text_key", F.xxhash64("text"))
 
 
 def copied_texts(docs: DataFrame) -> DataFrame:

@@ -142,6 +142,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         .drop(*SOURCE, "draw", "piece", "turn", "n")
 
 
+def take_copies(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, each as often as it takes it."""
+    mixed = mix_sources(with_sizes(docs))
+    return mixed.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))) \
+        .select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of every document."""
     sizes = materialize(with_sizes(read_corpus(spark, data_dir)).select("doc_id", "source", "size"))

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tablewise.llm.corpus import KEYS, attach, copied_texts, keyed, read_corpus
 from tablewise.llm.run_length_index import repeated_windows
@@ -208,18 +209,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return equal.select(columns).unionByName(indexed).unionByName(strings.join(common, ["one", "two"]).select(columns))
 
 
-def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          as_text: bool = False) -> DataFrame:
-    """Each document without the bytes of repeated strings.
-
-    Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
-    removed bytes) and ``kept``, the bytes left; with ``as_text`` these are a
-    string, without characters that were cut in two.  Strings are judged on
-    the input, not on what is left.  A null text is empty.  Repeated rows are
-    copies of each other, with or without an id.  Other columns are left out.
-    """
+def _clean(docs: DataFrame, id_col: str, text_col: str, as_text: bool) -> DataFrame:
+    """``doc``, a struct of all columns but the text, and what is left of the
+    text, as bytes or as whole characters."""
     ship_package(docs.sparkSession)
-    docs = keyed(docs, id_col, text_col)
+    others = F.struct(*[name for name in docs.columns if name != text_col]).alias("doc")
+    docs = keyed(docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"), others), "own_id", "own_text", "doc")
     copies = materialize(copied_texts(docs))
     originals = attach(docs, materialize(copies.where("later").select(*KEYS)), KEYS, "left_anti")
     ranges = materialize(repeated_ranges(originals).groupBy(*KEYS).agg(
@@ -230,35 +225,59 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in batches:
             for part in small_batches(batch, "text"):
                 data, offsets = text_buffer(part.column("text"))
-                lists = part.column("ranges")
-                text = np.repeat(offsets[:-1], np.diff(lists.offsets.to_numpy()))
-                edges = np.zeros(len(data) + 1, dtype=np.int32)
-                np.add.at(edges, text + lists.flatten().field("start").to_numpy(), 1)
-                np.add.at(edges, text + lists.flatten().field("end").to_numpy(), -1)
-                for row in np.flatnonzero(part.column("copy").to_numpy(zero_copy_only=False)).tolist():
-                    if offsets[row + 1] - offsets[row] >= LENGTH:
-                        edges[offsets[row]] += 1
-                        edges[offsets[row + 1]] -= 1
-                gone = np.cumsum(edges[:-1]) > 0
-                begins = gone.copy()
-                begins[1:] &= ~gone[:-1]
-                borders = offsets[:-1][np.diff(offsets) > 0]
-                begins[borders] = gone[borders]
-                ends = np.cumsum(range_sums(~gone, offsets[:-1], offsets[1:])).tolist()
-                raw = data[~gone].tobytes()
-                kept = [raw[a:b] for a, b in zip([0, *ends[:-1]], ends)]
-                yield pa.record_batch([
-                    part.column("id"), pa.array(np.diff(offsets)), pa.array(range_sums(gone, offsets[:-1], offsets[1:])),
-                    pa.array(range_sums(begins, offsets[:-1], offsets[1:])),
-                    pa.array([k.decode("utf-8", "ignore") for k in kept]) if as_text else pa.array(kept, pa.binary())],
-                    names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    kind = docs.schema["id"].dataType.simpleString()
+                removed, spans, kept = _without(data, offsets, part.column("ranges"), part.column("copy"))
+                kept = pa.array([k.decode("utf-8", "ignore") for k in kept]) if as_text else pa.array(kept, pa.binary())
+                yield pa.record_batch([part.column("doc"), pa.array(np.diff(offsets)), pa.array(removed), pa.array(spans), kept],
+                                      names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+
     nothing = F.array().cast("array<struct<start:int,end:int>>")
-    return attach(docs, findings, KEYS, "left").select(
-        "id", "text", F.coalesce("ranges", nothing).alias("ranges"), F.coalesce("copy", F.lit(False)).alias("copy")) \
-        .mapInArrow(clean, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}") \
-        .withColumnRenamed("id", id_col)
+    found = attach(docs, findings, KEYS, "left").select(
+        "doc", "text", F.coalesce("ranges", nothing).alias("ranges"), F.coalesce("copy", F.lit(False)).alias("copy"))
+    counts = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
+    kept = StructField("kept", StringType() if as_text else BinaryType())
+    return found.mapInArrow(clean, StructType([found.schema["doc"], *counts, kept]))
+
+
+def _without(data: np.ndarray, offsets: np.ndarray, ranges: pa.Array, copy: pa.Array
+             ) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Removed bytes, runs of them and the other bytes of each text.  A text
+    that has a copy goes whole, if it is long enough to be a repeat."""
+    text = np.repeat(offsets[:-1], np.diff(ranges.offsets.to_numpy()))
+    edges = np.zeros(len(data) + 1, dtype=np.int32)
+    np.add.at(edges, text + ranges.flatten().field("start").to_numpy(), 1)
+    np.add.at(edges, text + ranges.flatten().field("end").to_numpy(), -1)
+    whole = copy.to_numpy(zero_copy_only=False) & (np.diff(offsets) >= LENGTH)
+    np.add.at(edges, offsets[:-1][whole], 1)
+    np.add.at(edges, offsets[1:][whole], -1)
+    gone = np.cumsum(edges[:-1]) > 0
+    begins = gone.copy()
+    begins[1:] &= ~gone[:-1]
+    borders = offsets[:-1][np.diff(offsets) > 0]
+    begins[borders] = gone[borders]
+    ends = np.cumsum(range_sums(~gone, offsets[:-1], offsets[1:])).tolist()
+    raw = data[~gone].tobytes()
+    return (range_sums(gone, offsets[:-1], offsets[1:]), range_sums(begins, offsets[:-1], offsets[1:]),
+            [raw[a:b] for a, b in zip([0, *ends[:-1]], ends)])
+
+
+def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What is left of each document without the bytes of repeated strings.
+
+    Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
+    removed bytes) and ``kept``, the bytes left.  Strings are judged on the
+    input, not on what is left.  A null text is empty.  Repeated rows are
+    copies of each other, with or without an id.  Other columns are left out.
+    """
+    return _clean(docs.select(id_col, text_col), id_col, text_col, False).select(
+        F.col(f"doc.{id_col}").alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with all their columns, their texts without repeated
+    strings.  Characters that a removal cut in two go as well."""
+    cleaned = _clean(docs, id_col, text_col, True)
+    return cleaned.select(*[F.col("kept").alias(name) if name == text_col else F.col("doc")[name].alias(name)
+                            for name in docs.columns])
 
 
 def document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def codec(ranks):
 def test_ids_and_round_trip_of_odd_texts(spark, reference):
     rows = [(i, text, "x") for i, text in enumerate(ODD_TEXTS)] + [(None, "no id", "x"), (3, "again", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
-    found = sorted(map(tuple, byte_bpe.token_digests(docs).collect()), key=str)
+    found = sorted(map(tuple, byte_bpe.token_digests(docs).drop("token_ids").collect()), key=str)
     expected = []
     for doc_id, text, _ in rows:
         ids = np.array(reference.encode_ordinary(text or ""), "<u4")

@@ -69,10 +69,9 @@ def test_blocks_hold_whole_keys(monkeypatch):
 
 
 def test_text_has_only_whole_characters(spark):
-    text = "é" * 300 + "end"
-    docs = spark.createDataFrame([(1, "start" + text), (2, text[1:])], "doc_id long, text string")
-    kept = {r.doc_id: r.kept for r in repeated_bytes.remove_repeated_bytes(docs, as_text=True).collect()}
-    assert kept == {1: "start", 2: ""}
+    same = "".join(str(n) for n in range(200))
+    docs = spark.createDataFrame([("a", f"one {same}é!", 1), ("b", f"two {same}ê?", 2)], "kept string, text string, doc_id long")
+    assert sorted(map(tuple, repeated_bytes.without_repeated_bytes(docs).collect())) == [("a", "one!", 1), ("b", "two?", 2)]
 
 
 def test_empty_table(spark):
