@@ -91,7 +91,7 @@ def _whole_copies(classes: DataFrame) -> DataFrame:
     a source still lacks or has too much is then made up with documents that
     fit the gap, largest first, a few times over.
     """
-    falling = Window.partitionBy(*SOURCE).orderBy(F.col("size").desc(), "piece")
+    falling = Window.partitionBy(*SOURCE).orderBy(F.col("size").desc())
     upto = falling.rowsBetween(Window.unboundedPreceding, 0)
     before = falling.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*SOURCE)
@@ -127,19 +127,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     docs = docs.drop("source_size", "target", "copies").withColumns({
         "has_source": F.col(source_col).isNotNull(), "source_name": F.coalesce(source_col, F.lit("")),
         "draw": F.xxhash64(id_col)}).withColumn("piece", F.pmod("draw", F.lit(PIECES)))
-    classes = materialize(docs.groupBy(*SOURCE, "size", "piece").agg(F.count("*").alias("n")))
+    pieces = materialize(docs.groupBy(*SOURCE, "size", "piece").agg(F.count("*").alias("n")))
+    classes = materialize(pieces.groupBy(*SOURCE, "size").agg(F.sum("n").alias("n")))
     sources = materialize(source_targets(
         classes.groupBy(*SOURCE).agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))))
     rates = tilted_rates(sources).select(*SOURCE, "rate")
     planned = classes.where("size > 0").join(sources.join(rates, SOURCE), SOURCE)
-    copies = materialize(_whole_copies(planned).select(*SOURCE, "size", "piece", "n", "copies"))
+    copies = _whole_copies(planned).select(*SOURCE, "size", F.col("n").alias("class_n"), "copies")
 
+    # Documents of a class take turns, piece by piece.
+    earlier = Window.partitionBy(*SOURCE, "size").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    plan = materialize(pieces.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+                       .join(copies, [*SOURCE, "size"]).drop("n"))
     turn = F.row_number().over(Window.partitionBy(*SOURCE, "size", "piece").orderBy("draw", id_col))
-    extra = (F.col("turn") <= F.col("copies") % F.col("n")).cast("long")
-    taken = docs.withColumn("turn", turn).join(copies, [*SOURCE, "size", "piece"], "left") \
-        .withColumn("copies", F.coalesce(F.floor(F.col("copies") / F.col("n")) + extra, F.lit(0)))
+    extra = (F.col("turn") + F.col("earlier") <= F.col("copies") % F.col("class_n")).cast("long")
+    taken = docs.withColumn("turn", turn).join(plan, [*SOURCE, "size", "piece"], "left") \
+        .withColumn("copies", F.coalesce(F.floor(F.col("copies") / F.col("class_n")) + extra, F.lit(0)))
     return taken.join(sources.select(*SOURCE, "source_size", "target"), SOURCE) \
-        .drop(*SOURCE, "draw", "piece", "turn", "n")
+        .drop(*SOURCE, "draw", "piece", "turn", "earlier", "class_n")
 
 
 def take_copies(docs: DataFrame) -> DataFrame:
