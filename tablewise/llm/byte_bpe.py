@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 
 import duckdb
@@ -28,17 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tablewise.llm.corpus import read_corpus
-from tablewise.llm.texts import small_batches
+from tablewise.llm.texts import range_hashes, small_batches, text_buffer
 from tablewise.shipping import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 2_000_000
 
-# The split pattern always breaks before a space that a visible character
-# follows, so texts can be cut there first and the cheaper pieces looked up.
-_BREAK = re.compile(r" (?=\S)")
-_BLANK = re.compile(r" (?:\s|$)")
+# First bytes of the white-space characters outside ASCII, and of others.
+_MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
 _POSITION_BITS = 32
 
 _MERGE_QUERY = f"""
@@ -104,23 +101,73 @@ def packed_vocabulary(ranks: dict[bytes, int]) -> pa.Table:
                      "packed": pa.array(packed, pa.uint64())})
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return range_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
+
+
 def slices(raw: bytes, ends: list[int]) -> list[bytes]:
     return [raw[a:b] for a, b in zip([0, *ends[:-1]], ends)]
 
 
-class Codec:
-    """Encodes and decodes lists of texts with one vocabulary.
+class KnownWords:
+    """Token ids of words already met, by a 64-bit hash of their bytes.
 
-    ``spaced`` holds the ids of words that follow a space, under the word
-    without that space; ``plain`` those of all other words.
+    Sorted arrays hold some 30 bytes a word, and whole batches are looked up
+    at once.
     """
 
+    def __init__(self):
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.starts = np.zeros(0, dtype=np.int64)
+        self.counts = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash, and whether it is there."""
+        place = np.searchsorted(self.hashes, hashes)
+        place[place == len(self.hashes)] = 0
+        return place, self.hashes[place] == hashes if len(self.hashes) else np.zeros(len(hashes), dtype=bool)
+
+    def add(self, hashes: np.ndarray, ids: list[bytes]) -> None:
+        """Take up new hashes, all different."""
+        counts = np.fromiter((len(i) // 4 for i in ids), np.int64, len(ids))
+        starts = len(self.ids) + np.cumsum(counts) - counts
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.starts = np.insert(self.starts, at, starts[order])
+        self.counts = np.insert(self.counts, at, counts[order])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+
+    def ids_at(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words at these places, one after the other, and how many
+        each has."""
+        counts = self.counts[place]
+        before = np.cumsum(counts) - counts
+        return self.ids[np.repeat(self.starts[place] - before, counts) + np.arange(counts.sum())], counts
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without cutting a word: at their starts and at
+    spaces that a visible character follows.  Characters that may be white
+    space outside ASCII are not cut off."""
+    visible = (data > 32) & ~np.isin(data, _MAYBE_SPACE)
+    cut = np.zeros(len(data), dtype=bool)
+    cut[:-1] = (data[:-1] == 32) & visible[1:]
+    inner = offsets[(offsets > 0) & (offsets < len(data))]
+    cut[inner - 1] = False
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
+
+
+class Codec:
+    """Encodes and decodes columns of texts with one vocabulary."""
+
     def __init__(self, ranks: dict[bytes, int], merges: pa.Table):
         self.ranks = ranks
         self.merges = merges
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.spaced: dict[str, bytes] = {}
-        self.plain: dict[str, bytes] = {}
+        self.known = KnownWords()
 
     @cached_property
     def encoder(self) -> duckdb.DuckDBPyConnection:
@@ -163,37 +210,46 @@ class Codec:
         return slices(tok[order].astype("<u4").tobytes(),
                       (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist())
 
-    def _learn(self, spaced: set[str], plain: set[str]) -> None:
-        """Take up the ids of new words."""
-        for words, known, lead in ((spaced, self.spaced, b" "), (plain, self.plain, b"")):
-            unmerged = []
-            for word in words - known.keys():
-                token = self.ranks.get(lead + word.encode())
-                if token is None:
-                    unmerged.append(word)
-                else:
-                    known[word] = token.to_bytes(4, "little")
-            known.update(zip(unmerged, self._merge([lead + word.encode() for word in unmerged])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _learn(self, new: list[bytes], hashes: np.ndarray) -> None:
+        """Take up the ids of new pieces, word by word."""
+        cut = [[text] if text.isalpha() or text[0] == " " and text[1:].isalpha() else self.pattern.findall(text)
+               for text in (piece.decode() for piece in new)]
+        words = list({word for piece in cut for word in piece})
+        raw = [word.encode() for word in words]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)))
+        word_hashes = _hashes(data, np.concatenate([[0], ends[:-1]]), ends)
+        there = self.known.find(word_hashes)[1]
+        fresh = [word for word, old in zip(raw, there.tolist()) if not old]
+        tokens = [self.ranks.get(word) for word in fresh]
+        merged = iter(self._merge([word for word, token in zip(fresh, tokens) if token is None]))
+        self.known.add(word_hashes[~there], [
+            next(merged) if token is None else token.to_bytes(4, "little") for token in tokens])
+        # Pieces of several words are kept as well.
+        mixed = [i for i, piece in enumerate(cut) if len(piece) > 1]
+        place = dict(zip(words, self.known.find(word_hashes)[0].tolist()))
+        rows = np.array([place[word] for i in mixed for word in cut[i]], dtype=np.int64)
+        ids, counts = self.known.ids_at(rows)
+        sizes = np.fromiter((len(cut[i]) for i in mixed), np.int64, len(mixed))
+        ends = 4 * np.concatenate([[0], np.cumsum(counts)])[np.cumsum(sizes)]
+        self.known.add(hashes[mixed], slices(ids.tobytes(), ends.tolist()))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
-        for known in (self.spaced, self.plain):
-            if len(known) > KEPT_WORDS:
-                known.clear()
-        cut = [text.split(" ") if _BLANK.search(text) is None else _BREAK.split(text) for text in texts]
-        new = set().union(*[pieces[1:] for pieces in cut]) - self.spaced.keys()
-        # A piece of letters alone is one word; the pattern cuts the others.
-        spaced = {piece for piece in new if piece.isalpha()}
-        mixed = {piece: self.pattern.findall(" " + piece) for piece in new - spaced}
-        heads = [self.pattern.findall(pieces[0]) for pieces in cut]
-        plain = set().union(*heads, *[words[1:] for words in mixed.values()])
-        spaced.update(words[0][1:] for words in mixed.values())
-        self._learn(spaced, plain)
-        after, alone = self.spaced, self.plain
-        for piece, words in mixed.items():
-            after[piece] = after[words[0][1:]] + b"".join([alone[word] for word in words[1:]])
-        return [b"".join([alone[word] for word in head]) + b"".join(map(after.__getitem__, pieces[1:]))
-                for head, pieces in zip(heads, cut)]
+        data, offsets = text_buffer(texts)
+        if len(self.known.hashes) > KEPT_WORDS:
+            self.known = KnownWords()
+        starts = pieces(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        hashes, first, piece = np.unique(_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        place, there = self.known.find(hashes)
+        if not there.all():
+            raw, rows = data.tobytes(), first[~there]
+            self._learn([raw[a:b] for a, b in zip(starts[rows].tolist(), ends[rows].tolist())], hashes[~there])
+            place = self.known.find(hashes)[0]
+        ids, counts = self.known.ids_at(place[piece])
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        return slices(ids.tobytes(), (4 * upto[np.searchsorted(starts, offsets[1:])]).tolist())
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """The bytes that each text's packed token ids stand for."""
@@ -245,8 +301,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
         codec = _codec(key, shared)
         for batch in batches:
             for part in small_batches(batch, "text"):
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                yield pa.record_batch([part.column("id"), pa.array(codec.encode(texts), pa.binary())],
+                yield pa.record_batch([part.column("id"), pa.array(codec.encode(part.column("text")), pa.binary())],
                                       names=["id", "token_ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -262,7 +317,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(key, shared)
         for batch in batches:
-            for part in small_batches(batch, "token_ids", 8_000_000):
+            for part in small_batches(batch, "token_ids", 4_000_000):
                 decoded = codec.decode([ids or b"" for ids in part.column("token_ids").to_pylist()])
                 yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())],
                                       names=[*part.schema.names, "decoded"])

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -50,6 +51,6 @@ def test_empty_table(spark):
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet=st.one_of(st.sampled_from(" \n\t'sab1.é漢"), st.characters(exclude_categories=["Cs"])))))
 def test_any_text_matches_and_survives(codec, reference, texts):
-    ids = codec.encode(texts)
+    ids = codec.encode(pa.array(texts, pa.string()))
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [reference.encode_ordinary(t) for t in texts]
     assert codec.decode(ids) == [t.encode() for t in texts]
