@@ -32,7 +32,8 @@ from tablewise.shipping import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
+WORDS_PER_QUERY = 20_000
 
 # First bytes of the white-space characters outside ASCII, and of others.
 _MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -171,14 +172,14 @@ class Codec:
 
     @cached_property
     def encoder(self) -> duckdb.DuckDBPyConnection:
-        db = duckdb.connect(config={"threads": 1})
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB"})
         db.register("merge_rows", self.merges)
         db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
         return db
 
     @cached_property
     def decoder(self) -> duckdb.DuckDBPyConnection:
-        db = duckdb.connect(config={"threads": 1})
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB"})
         db.register("token_rows", packed_vocabulary(self.ranks))
         db.execute("CREATE TABLE vocabulary AS SELECT * FROM token_rows")
         return db
@@ -222,7 +223,9 @@ class Codec:
         there = self.known.find(word_hashes)[1]
         fresh = [word for word, old in zip(raw, there.tolist()) if not old]
         tokens = [self.ranks.get(word) for word in fresh]
-        merged = iter(self._merge([word for word, token in zip(fresh, tokens) if token is None]))
+        unmerged = [word for word, token in zip(fresh, tokens) if token is None]
+        merged = (ids for at in range(0, len(unmerged), WORDS_PER_QUERY)
+                  for ids in self._merge(unmerged[at:at + WORDS_PER_QUERY]))
         self.known.add(word_hashes[~there], [
             next(merged) if token is None else token.to_bytes(4, "little") for token in tokens])
         # Pieces of several words are kept as well.
@@ -317,7 +320,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(key, shared)
         for batch in batches:
-            for part in small_batches(batch, "token_ids", 4_000_000):
+            for part in small_batches(batch, "token_ids", 2_000_000):
                 decoded = codec.decode([ids or b"" for ids in part.column("token_ids").to_pylist()])
                 yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())],
                                       names=[*part.schema.names, "decoded"])
