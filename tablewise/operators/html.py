@@ -27,6 +27,11 @@ _SELF_CLOSING_PEERS = {
     "tr": frozenset(("table",)), "td": frozenset(("tr", "table")), "th": frozenset(("tr", "table")),
 }
 
+# Block elements whose start ends an open paragraph.
+_ENDS_PARAGRAPH = frozenset((
+    "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5",
+    "h6", "header", "hr", "main", "nav", "ol", "pre", "section", "table", "ul"))
+
 
 class ElementIndex(HTMLParser):
     """A flat index of a page's elements: tag, attributes, the span of text
@@ -42,28 +47,32 @@ class ElementIndex(HTMLParser):
         self.chunks: list[str] = []
         self._open: list[int] = []
         self._raw_depth = 0
+        self._raw_tag = ""
 
     # -- parser callbacks
     def handle_starttag(self, tag, attrs):
         if self._raw_depth:
+            self._raw_depth += tag == self._raw_tag
             return
-        bound = _SELF_CLOSING_PEERS.get(tag)
+        ended = "p" if tag in _ENDS_PARAGRAPH else tag
+        bound = _SELF_CLOSING_PEERS.get(ended)
         if bound is not None:
             for pos in range(len(self._open) - 1, -1, -1):
                 open_tag = self.tags[self._open[pos]]
-                if open_tag == tag:
+                if open_tag == ended:
                     self._close_to(pos)
                     break
                 if open_tag in bound:
                     break
         idx = len(self.tags)
         self.tags.append(tag)
-        self.attrs.append({k: (v if v is not None else "") for k, v in attrs})
+        # Of a repeated attribute, the first counts.
+        self.attrs.append({k: (v if v is not None else "") for k, v in reversed(attrs)})
         self.text_from.append(len(self.chunks))
         self.text_to.append(-1)
         self.last_inside.append(idx)
         if tag in _RAW:
-            self._raw_depth = 1
+            self._raw_depth, self._raw_tag = 1, tag
             self._close_element(idx)
         elif tag not in _VOID:
             self._open.append(idx)
@@ -71,14 +80,12 @@ class ElementIndex(HTMLParser):
             self._close_element(idx)
 
     def handle_startendtag(self, tag, attrs):
+        # HTML elements stay open after ``<div/>``.
         self.handle_starttag(tag, attrs)
-        if tag not in _VOID and not self._raw_depth and self._open and self.tags[self._open[-1]] == tag:
-            self._close_to(len(self._open) - 1)
 
     def handle_endtag(self, tag):
         if self._raw_depth:
-            if tag in _RAW:
-                self._raw_depth = 0
+            self._raw_depth -= tag == self._raw_tag
             return
         for pos in range(len(self._open) - 1, -1, -1):
             if self.tags[self._open[pos]] == tag:

@@ -20,7 +20,7 @@ from tablewise.operators.ordering import attach_one_row
 from tablewise.operators.quantiles import approx_quantiles, exact_quantiles
 from tablewise.session import new_output_dir
 from tablewise.sources.tables import (BIKE_BUYER_SCHEMA, CREDIT_SCHEMA, CUSTOMER_FILE_SCHEMA, MONTH_SPEND_SCHEMA,
-                                      read_table)
+                                      read_table, table_path)
 
 NUMERIC_CUSTOMER_COLUMNS = ["customer_id", "home_owner_flag", "number_cars_owned",
                             "number_children_at_home", "total_children", "yearly_income"]
@@ -300,7 +300,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["shoppers", "month_spend", "bike_buyer", "prospects", "credit_accounts"]
-    shapes = [summaries.table_shape(read_table(spark, data_dir, n), n) for n in names]
+    shapes = [summaries.table_shape(spark.read.parquet(table_path(data_dir, n)), n) for n in names]
     out = shapes[0]
     for s in shapes[1:]:
         out = out.unionByName(s)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.plans import listings as pl
-from tablewise.session import new_output_dir
+from tablewise.session import materialize, new_output_dir
 from tablewise.sources.tables import read_table
 from tablewise.sources.state import read_committed, read_state_table
 
@@ -63,6 +63,13 @@ def process_runs(spark: SparkSession, runs: DataFrame, index_pages: DataFrame, d
             .join(needed, on="run_id", how="left_semi")
         previous = earlier.unionByName(
             spark.read.parquet(f"{state_dir}/snapshots/batch={batch}").select(*snaps.columns))
+        # A predecessor that no batch has committed is read from its pages.
+        unknown = materialize(needed.join(commits, on="run_id", how="left_anti")
+                              .join(pending_runs, on="run_id", how="left_anti"))
+        if not unknown.isEmpty():
+            pages = index_pages.join(unknown, on="run_id", how="left_semi")
+            previous = previous.unionByName(pl.snapshots(pl.run_cards(
+                pl.cards_from_pages(pages), ok.join(unknown, on="run_id", how="left_semi"))).select(*snaps.columns))
         details = pl.details_from_pages(detail_pages.where(in_range))
         outbox = pl.new_listing_outbox(pending_runs, cards, details, previous, subscribers)
         outbox.select(*OUTBOX_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/outbox/batch={batch}")

@@ -14,16 +14,24 @@ from pyspark.sql.utils import AnalysisException
 COMMIT_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("batch", T.IntegerType())])
 
 
-def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_if_present(spark: SparkSession, pattern: str, base: str | None = None,
+                    schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet files at a path or pattern; None if there is no such path.
+    Any other failure stops the job, so state that cannot be read never counts
+    as empty."""
+    reader = spark.read.option("basePath", base) if base else spark.read
+    reader = reader.schema(schema) if schema else reader
     try:
-        return spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-    except AnalysisException:
-        return None
+        return reader.parquet(pattern)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_committed(spark: SparkSession, state_dir: str) -> DataFrame:
     """(run_id, batch) of every committed run; empty when there is no state."""
-    df = _read_batches(spark, f"{state_dir}/commits", COMMIT_SCHEMA)
+    df = read_if_present(spark, f"{state_dir}/commits/batch=*", f"{state_dir}/commits")
     if df is None:
         return spark.createDataFrame([], COMMIT_SCHEMA)
     return df.select("run_id", df["batch"].cast("int").alias("batch"))
@@ -33,7 +41,7 @@ def read_state_table(spark: SparkSession, state_dir: str, name: str, commits: Da
                      schema) -> DataFrame:
     """Rows of ``name`` written by committed (batch, run) pairs; an empty
     table with ``schema`` when nothing is committed."""
-    df = _read_batches(spark, f"{state_dir}/{name}", schema)
+    df = read_if_present(spark, f"{state_dir}/{name}/batch=*", f"{state_dir}/{name}")
     if df is None:
         return spark.createDataFrame([], schema)
     df = df.withColumn("batch", df["batch"].cast("int"))

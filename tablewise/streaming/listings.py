@@ -26,6 +26,7 @@ from tablewise.plans import listings as pl
 from tablewise.plans.new_listings import process_runs
 from tablewise.session import new_output_dir
 from tablewise.shipping import ship_package
+from tablewise.sources.state import read_if_present
 from tablewise.sources.tables import SCHEMAS
 
 # How late a page may arrive after its run finished.
@@ -127,17 +128,17 @@ def merge_latest_details(spark: SparkSession, table_dir: str, fetches: DataFrame
     newest = pl.latest_per_key(merged_rows, ["url"], ["fetched_at", "fetch_id"])
     newest.write.mode("overwrite").parquet(f"{table_dir}/v={version}/rows")
     # Fetch keys are append-only: each version stores only its batch's keys.
-    details.select("url", "fetch_id").distinct().write.mode("overwrite").parquet(f"{table_dir}/keys/v={version}")
+    # A successful fetch counts even if its page was not stored.
+    fetches.where(F.col("http_status") == 200).select("url", "fetch_id").distinct().write.mode("overwrite").parquet(f"{table_dir}/keys/v={version}")
     spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
         f"{table_dir}/v={version}/_committed")
 
 
 def latest_committed_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
-    try:
-        marks = spark.read.parquet(f"{table_dir}/v=*/_committed").select("version").collect()
-    except Exception:
+    marks = read_if_present(spark, f"{table_dir}/v=*/_committed")
+    if marks is None:
         return None
-    versions = [r.version for r in marks if below is None or r.version < below]
+    versions = [r.version for r in marks.select("version").collect() if below is None or r.version < below]
     return max(versions) if versions else None
 
 
@@ -189,10 +190,8 @@ def _land(spark: SparkSession, source_dir: str, state_dir: str, name: str, key:
 
 
 def _landed(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    try:
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{state_dir}/landed/{name}")
-    except Exception:
-        return spark.createDataFrame([], SCHEMAS[name])
+    found = read_if_present(spark, f"{state_dir}/landed/{name}", schema=SCHEMAS[name])
+    return spark.createDataFrame([], SCHEMAS[name]) if found is None else found
 
 
 def run_new_listing_stream(spark: SparkSession, source_dir: str, state_dir: str,

@@ -36,3 +36,29 @@ def test_text_per_key_roundtrip_is_exact(spark):
     path = new_output_dir(spark, "text-test")
     files.write_text_per_key(df, "run_id", "body", path)
     assert sorted(tuple(r) for r in files.read_text_per_key(spark, path, "run_id").collect()) == bodies
+
+
+def test_sheet_columns_follow_the_header(spark, tmp_path):
+    import pytest
+    from pyspark.sql import types as T
+
+    from tablewise.sources.files import read_banner_sheet
+
+    schema = T.StructType([T.StructField(name, T.IntegerType()) for name in ("id", "b", "c")])
+    (tmp_path / "sheet.csv").write_text(",X1,X2\nid,c,b\n1,3,2\n")
+    assert [tuple(row) for row in read_banner_sheet(spark, str(tmp_path / "sheet.csv"), schema).collect()] == [(1, 2, 3)]
+    (tmp_path / "wrong.csv").write_text(",X1,X2\nid,c,other\n1,3,2\n")
+    with pytest.raises(ValueError, match="other"):
+        read_banner_sheet(spark, str(tmp_path / "wrong.csv"), schema)
+
+
+def test_only_a_missing_path_counts_as_no_state(spark, tmp_path):
+    import pytest
+
+    from tablewise.sources.state import read_if_present
+
+    assert read_if_present(spark, f"{tmp_path}/none/batch=*") is None
+    (tmp_path / "batch=0").mkdir()
+    (tmp_path / "batch=0" / "part.parquet").write_text("this is not a Parquet file")
+    with pytest.raises(Exception):
+        read_if_present(spark, f"{tmp_path}/batch=*").collect()

@@ -217,3 +217,20 @@ def test_rent_and_size_agree_with_a_regex_reading_of_every_page(spark, data_root
         assert r.rent == rent, r.fetch_id
         if r.reason != "no_rent":
             assert r.size == size, r.fetch_id
+
+
+def test_malformed_markup_is_read_as_browsers_do():
+    from tablewise.operators.html import ElementIndex
+
+    def index(page):
+        parsed = ElementIndex()
+        parsed.feed(page)
+        parsed.close()
+        return parsed
+
+    assert index('<a href="1" href="2">x</a>').attrs[0]["href"] == "1"
+    open_div = index('<div/><b>inside</b></div><i>after</i>')
+    assert open_div.last_inside[0] == 1
+    closed = index('<p>one<div><b>two</b></p><i>three</i></div>')
+    assert closed.last_inside[closed.tags.index("div")] == closed.tags.index("i")
+    assert index("<template><script>x</script><div></div></template><p>").tags == ["template", "p"]

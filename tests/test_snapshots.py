@@ -74,3 +74,14 @@ def test_price_changes_follow_fetch_order(spark):
                                           "rent string, size string")
     got = sorted((r.url, r.fetch_id, r.previous_fetch_id) for r in pl.price_changes_from(details).collect())
     assert got == [("b", 1002, 1000), ("hot", 120, 119)]
+
+
+def test_one_named_run_on_fresh_state_equals_the_full_job(spark, small_dir):
+    from tablewise.plans.new_listings import run_new_listing_digest
+    from tablewise.session import new_output_dir
+
+    full = run_new_listing_digest(spark, small_dir, new_output_dir(spark, "full"))
+    expected = full.where("run_id = 1000000060").collect()
+    assert expected
+    named = run_new_listing_digest(spark, small_dir, new_output_dir(spark, "named"), run_id=1000000060).collect()
+    assert named == expected
