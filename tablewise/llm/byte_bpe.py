@@ -34,6 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 KEPT_WORDS = 1_000_000
 WORDS_PER_QUERY = 20_000
+LONG_WORD = 64
 
 # First bytes of the white-space characters outside ASCII, and of others.
 _MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -64,6 +65,9 @@ WITH RECURSIVE state(step, word, pos, tok, nxt) AS (
 )
 SELECT step, word, pos, tok FROM state
 """
+# Keeps only the latest row of each position, so a word of any length takes
+# room once, not once a step; slower for short words.
+_LONG_WORD_QUERY = _MERGE_QUERY.replace("nxt) AS (", "nxt) USING KEY (word, pos) AS (", 1).replace("UNION ALL", "UNION")
 
 _DECODE_QUERY = """
 SELECT text, list(packed ORDER BY pos, part) AS packed
@@ -188,10 +192,8 @@ class Codec:
     def byte_tokens(self) -> np.ndarray:
         return np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
 
-    def _merge(self, words: list[bytes]) -> list[bytes]:
+    def _merge(self, words: list[bytes], query: str) -> list[bytes]:
         """Ids of words that are no tokens themselves."""
-        if not words:
-            return []
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         tokens = self.byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
         firsts = np.cumsum(lengths) - lengths
@@ -201,11 +203,12 @@ class Codec:
                           "pos": (np.arange(len(tokens)) - np.repeat(firsts, lengths)).astype(np.int32),
                           "tok": tokens, "nxt": following})
         self.encoder.register("start", start)
-        states = self.encoder.sql(_MERGE_QUERY).to_arrow_table()
+        states = self.encoder.sql(query).to_arrow_table()
         step, word, pos, tok = (states.column(c).to_numpy() for c in ("step", "word", "pos", "tok"))
-        # Each step of a word has one row at position 0; the last step counts.
-        steps = np.bincount(word[pos == 0], minlength=len(words))
-        final = step == steps[word] - 1
+        # What a word's last step left are its tokens.
+        last = np.zeros(len(words), dtype=step.dtype)
+        np.maximum.at(last, word, step)
+        final = step == last[word]
         word, pos, tok = word[final], pos[final], tok[final]
         order = np.argsort((word.astype(np.int64) << _POSITION_BITS) + pos)
         return slices(tok[order].astype("<u4").tobytes(),
@@ -224,10 +227,14 @@ class Codec:
         fresh = [word for word, old in zip(raw, there.tolist()) if not old]
         tokens = [self.ranks.get(word) for word in fresh]
         unmerged = [word for word, token in zip(fresh, tokens) if token is None]
-        merged = (ids for at in range(0, len(unmerged), WORDS_PER_QUERY)
-                  for ids in self._merge(unmerged[at:at + WORDS_PER_QUERY]))
+        merged = {}
+        for query, some in ((_MERGE_QUERY, [word for word in unmerged if len(word) <= LONG_WORD]),
+                            (_LONG_WORD_QUERY, [word for word in unmerged if len(word) > LONG_WORD])):
+            for at in range(0, len(some), WORDS_PER_QUERY):
+                part = some[at:at + WORDS_PER_QUERY]
+                merged.update(zip(part, self._merge(part, query)))
         self.known.add(word_hashes[~there], [
-            next(merged) if token is None else token.to_bytes(4, "little") for token in tokens])
+            merged[word] if token is None else token.to_bytes(4, "little") for word, token in zip(fresh, tokens)])
         # Pieces of several words are kept as well.
         mixed = [i for i, piece in enumerate(cut) if len(piece) > 1]
         place = dict(zip(words, self.known.find(word_hashes)[0].tolist()))
@@ -291,9 +298,10 @@ def _share(spark: SparkSession, vocabulary: str | None):
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
+           text_col: str = "text", and_back: bool = False) -> DataFrame:
     """Token ids of every text: ``id_col`` and ``token_ids``, the ids packed
-    as little-endian unsigned 32-bit integers.
+    as little-endian unsigned 32-bit integers.  With ``and_back``, the same
+    Python workers also decode the ids into ``decoded``, as ``decode`` would.
 
     A null text counts as empty and gives no ids.  Repeated rows and null ids
     are kept; other columns of ``docs`` are left out.
@@ -304,12 +312,16 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
         codec = _codec(key, shared)
         for batch in batches:
             for part in small_batches(batch, "text"):
-                yield pa.record_batch([part.column("id"), pa.array(codec.encode(part.column("text")), pa.binary())],
-                                      names=["id", "token_ids"])
+                ids = codec.encode(part.column("text"))
+                columns = {"id": part.column("id"), "token_ids": pa.array(ids, pa.binary())}
+                if and_back:
+                    columns["decoded"] = pa.array(codec.decode(ids), pa.binary())
+                yield pa.record_batch(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, token_ids binary").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, token_ids binary" + (", decoded binary" if and_back else "")
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -333,7 +345,7 @@ def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Per document, the number of token ids, SHA-256 digests of the ids and
     of the text decoded from them, and the ids.  The second digest equals that
     of the text itself."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return encode(docs, vocabulary, and_back=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -44,6 +44,17 @@ def test_ids_and_round_trip_of_odd_texts(spark, reference):
     assert found == sorted(expected, key=str)
 
 
+def test_decoding_stored_ids(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
+    decoded = {row.doc_id: bytes(row.decoded) for row in byte_bpe.decode(byte_bpe.encode(docs)).collect()}
+    assert decoded == {i: (text or "").encode() for i, text in enumerate(ODD_TEXTS)}
+
+
+def test_long_word_of_many_merges(codec, reference):
+    word = "".join(np.random.default_rng(5).choice(list("etaoinshrdlu"), 6000))
+    assert np.frombuffer(codec.encode(pa.array([word]))[0], "<u4").tolist() == reference.encode_ordinary(word)
+
+
 def test_empty_table(spark):
     assert byte_bpe.token_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
