@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 import duckdb
@@ -188,6 +189,14 @@ class Codec:
         db.execute("CREATE TABLE vocabulary AS SELECT * FROM token_rows")
         return db
 
+    def rest(self) -> None:
+        """Give back what only a running task needs.  Idle Python workers live
+        on beside those of later stages; the word table stays."""
+        for name in ("encoder", "decoder"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).close()
+        pa.default_memory_pool().release_unused()
+
     @cached_property
     def byte_tokens(self) -> np.ndarray:
         return np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
@@ -282,12 +291,16 @@ class Codec:
 _codecs: dict[str, Codec] = {}
 
 
-def _codec(key: str, shared) -> Codec:
+@contextmanager
+def _codec(key: str, shared) -> Iterator[Codec]:
     """The worker's codec for a vocabulary; its word table outlives a task."""
     if key not in _codecs:
         _codecs.clear()
         _codecs[key] = Codec(*shared.value)
-    return _codecs[key]
+    try:
+        yield _codecs[key]
+    finally:
+        _codecs[key].rest()
 
 
 def _share(spark: SparkSession, vocabulary: str | None):
@@ -309,14 +322,14 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
     key, shared = _share(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(key, shared)
-        for batch in batches:
-            for part in small_batches(batch, "text"):
-                ids = codec.encode(part.column("text"))
-                columns = {"id": part.column("id"), "token_ids": pa.array(ids, pa.binary())}
-                if and_back:
-                    columns["decoded"] = pa.array(codec.decode(ids), pa.binary())
-                yield pa.record_batch(columns)
+        with _codec(key, shared) as codec:
+            for batch in batches:
+                for part in small_batches(batch, "text"):
+                    ids = codec.encode(part.column("text"))
+                    columns = {"id": part.column("id"), "token_ids": pa.array(ids, pa.binary())}
+                    if and_back:
+                        columns["decoded"] = pa.array(codec.decode(ids), pa.binary())
+                    yield pa.record_batch(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -330,12 +343,12 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     key, shared = _share(encoded.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(key, shared)
-        for batch in batches:
-            for part in small_batches(batch, "token_ids", 2_000_000):
-                decoded = codec.decode([ids or b"" for ids in part.column("token_ids").to_pylist()])
-                yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())],
-                                      names=[*part.schema.names, "decoded"])
+        with _codec(key, shared) as codec:
+            for batch in batches:
+                for part in small_batches(batch, "token_ids", 2_000_000):
+                    decoded = codec.decode([ids or b"" for ids in part.column("token_ids").to_pylist()])
+                    yield pa.record_batch([*part.columns, pa.array(decoded, pa.binary())],
+                                          names=[*part.schema.names, "decoded"])
 
     rows = encoded.drop("decoded")
     return rows.mapInArrow(run, StructType([*rows.schema, StructField("decoded", BinaryType())]))
