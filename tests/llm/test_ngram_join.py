@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 
 from tablewise.llm import ngram_join
 from tablewise.llm.components import components
@@ -74,6 +75,30 @@ def test_large_group_stays_together(spark):
     assert {r.class_id for r in found} == {0} and len(found) == 300
 
 
+def test_every_link_of_a_large_group_counts(spark):
+    """2,500 made-up copies of a text, each with one to four edited words."""
+    rng = np.random.default_rng(4)
+    words = [f"w{i}" for i in range(200)]
+    rows, sets = [], np.zeros((2500, 196), dtype=np.float32)
+    for i in range(2500):
+        edited = list(words)
+        where = rng.choice(200, rng.integers(1, 5), replace=False)
+        for at in where:
+            edited[at] = f"edit{i}"
+        rows.append((i, " ".join(edited)))
+        sets[i] = [not any(first <= at < first + 5 for at in where) for first in range(196)]
+    # No two texts share a shingle with an edit.
+    common = (sets @ sets.T).astype(np.float64)
+    linked = common / (2 * 196 - common) >= 0.8
+    np.fill_diagonal(linked, False)
+    found = ngram_join.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == dict(enumerate(linked.sum(axis=1).tolist()))
+    label = np.arange(2500)
+    while (near := np.minimum(label, np.where(linked, label, 2500).min(axis=1))).tolist() != label.tolist():
+        label = near
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(label.tolist()))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicate_classes(docs).count() == 0
