@@ -1,8 +1,9 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Menus, footers and notices recur on many pages of a host.  Each page's
-elements are hashed with all they contain, Spark counts on how many pages of
-the host each hash occurs, and elements that many pages share are deleted.
+elements are hashed with all they contain, Spark counts with how many different
+texts of the host each hash occurs, and elements that many share are deleted.
+Copies of a page or an article have one text, so they make no template.
 What is known by its tag or class to be no article text goes as well.
 """
 
@@ -23,9 +24,9 @@ from tablewise.llm.texts import small_batches
 from tablewise.session import materialize
 from tablewise.shipping import ship_package
 
-# An element is part of the template if this many of the host's pages, and
-# this share of them, have it.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.3
+# An element is part of the template if pages with this many of the host's
+# different texts, and this share of them, have it.
+TEMPLATE_TEXTS, TEMPLATE_SHARE = 3, 0.3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
@@ -43,6 +44,8 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
          "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = {"article", "body", "div", "main", "ol", "section", "table", "td", "th", "ul", "dl", "nav", "aside", "header",
                "footer", "form", "blockquote"}
+# These hold the text itself.
+_ROOTS = {"html", "body", "main", "article"}
 _NO_TEXT = _RAW | {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select", "svg", "template",
                    "object", "canvas", "audio", "video", "math"}
 _NO_TEXT_CLASS = re.compile(
@@ -103,15 +106,22 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     return elements, marks
 
 
-def element_hashes(page: str) -> set[int]:
-    """A hash of each block element with all it contains."""
-    return {xxhash.xxh64_intdigest(page[e.start:e.end].encode("utf-8", "surrogatepass")) - (1 << 63)
-            for e in parse(page)[0] if e.tag in _BLOCKS}
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
+def page_hashes(page: str) -> tuple[int, list[int]]:
+    """A hash of the page's text, and one of each block element that may be
+    part of a template, with all it contains."""
+    parsed = parse(page)
+    return _digest(main_text(page, parsed=parsed)), list({
+        _digest(page[e.start:e.end]) for e in parsed[0] if e.tag in _BLOCKS - _ROOTS})
+
+
+def main_text(page: str, template: frozenset[int] = frozenset(),
+              parsed: tuple[list[Element], list[tuple[int, int, str]]] | None = None) -> str:
     """Blocks of article text, one per line."""
-    elements, marks = parse(page)
+    elements, marks = parsed or parse(page)
     articles = [e for e in elements if e.tag == "article"] or [e for e in elements if e.tag == "main"]
     dropped, inside = [], 0
     for element in elements:
@@ -120,9 +130,8 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
         names = " ".join(_NAMES.findall(element.attributes)).lower() if "=" in element.attributes else ""
         in_article = any(a.start < element.start < a.end for a in articles)
         if element.tag in _NO_TEXT or element.tag == "header" and not in_article \
-                or names and element.tag not in ("html", "body", "article", "main") and _NO_TEXT_CLASS.search(names) \
-                or template and element.tag in _BLOCKS and xxhash.xxh64_intdigest(
-                    page[element.start:element.end].encode("utf-8", "surrogatepass")) - (1 << 63) in template:
+                or names and element.tag not in _ROOTS and _NO_TEXT_CLASS.search(names) \
+                or template and element.tag in _BLOCKS - _ROOTS and _digest(page[element.start:element.end]) in template:
             dropped.append((element.start, element.end))
             inside = element.end
 
@@ -160,8 +169,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page.
 
     ``pages`` has these and ``html``; a null page has no text.  Pages whose
-    address names no host share no template.  Repeated rows are kept, and
-    count as pages.  Other columns are left out.
+    address names no host share no template.  Repeated rows are kept.  Other columns are left out.
     """
     ship_package(pages.sparkSession)
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
@@ -170,14 +178,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch, "html"):
-                found = [list(element_hashes(page)) for page in part.column("html").to_pylist()]
-                yield pa.record_batch([part.column("host"), pa.array(found, pa.list_(pa.int64()))], names=["host", "hashes"])
+                found = [page_hashes(page) for page in part.column("html").to_pylist()]
+                yield pa.record_batch([part.column("host"), pa.array([text for text, _ in found], pa.int64()),
+                                       pa.array([elements for _, elements in found], pa.list_(pa.int64()))],
+                                      names=["host", "content", "hashes"])
 
     sites = pages.where("host IS NOT NULL")
-    total = materialize(sites.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES))
-    shared = sites.select("host", "html").mapInArrow(hashes, "host string, hashes array<long>") \
-        .select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count() \
-        .where(F.col("count") >= TEMPLATE_PAGES).join(total, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
+    hashed = materialize(sites.select("host", "html").mapInArrow(hashes, "host string, content long, hashes array<long>"))
+    total = materialize(hashed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+                        .where(F.col("texts") >= TEMPLATE_TEXTS))
+    shared = hashed.select("host", "content", F.explode("hashes").alias("hash")).distinct().groupBy("host", "hash").count() \
+        .where(F.col("count") >= TEMPLATE_TEXTS).join(total, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("texts"))
     # A page has a bounded number of elements, so few can reach the share.
     templates = materialize(shared.groupBy("host").agg(F.collect_list("hash").alias("template")))
 

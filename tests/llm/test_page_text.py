@@ -33,5 +33,16 @@ def test_site_template_goes(spark):
     assert found == {**{i: f"Item {i}" for i in range(6)}, 10: whole, 11: whole, 12: "", None: "x"}
 
 
+def test_copies_make_no_template(spark):
+    """A made-up host, most of whose pages hold one article."""
+    offer = "<div>Free delivery</div>"
+    texts = ["One story"] * 8 + [f"Story {i}" for i in range(4)]
+    rows = [(i, "https://news.example/", f"<html><body><p>Page {i}</p><article>{offer}<div><p>{text}</p></div></article></body></html>")
+            for i, text in enumerate(texts)]
+    rows += [(20 + i, "https://small.example/", "<html><body><div>Only page</div></body></html>") for i in range(5)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {**dict(enumerate(texts)), **{20 + i: "Only page" for i in range(5)}}
+
+
 def test_empty_table(spark):
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
