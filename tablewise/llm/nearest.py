@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by an adaptive scan over dimensions.
 
 Vectors are put into lists around centres.  A query looks only into the lists
-whose centres are nearest.  Within a list, vectors are turned by one random
+whose centres are nearest; how many is set for each table, so that they hold
+nearly all true neighbours of some queries compared with every vector.  Within a list, vectors are turned by one random
 rotation, which spreads their differences evenly over all dimensions, and
 kept in blocks of dimensions.  After each block, the distance so far tells how
 far a candidate is likely to be; a test with a fixed confidence drops those
@@ -24,7 +25,9 @@ from tablewise.shipping import ship_package
 NEIGHBOURS = 5
 SAMPLE_ROWS = 20_000
 MOST_LISTS = 1_024
-PROBES = 48
+# The lists looked into hold this share of the true neighbours of so many
+# queries, or more.
+LIST_RECALL, CHECKED_QUERIES = 0.97, 256
 LIST_ROWS = 20_000
 BLOCK = 16
 # How many standard deviations a partial distance may mislead.
@@ -118,6 +121,38 @@ def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     return rows.where(F.size("vector") == (lengths.length if lengths else 0))
 
 
+def lists_needed(stored: DataFrame, queries: DataFrame, around: np.ndarray) -> int:
+    """How many of the nearest lists queries must look into, by a comparison
+    of a bounded number of them with all ``stored`` vectors."""
+    some = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CHECKED_QUERIES).toArrow()
+    if not some.num_rows or len(around) < 2:
+        return len(around)
+    asked, own = unit(_matrix(some["vector"])), some["vec_id"].to_numpy()
+    near = asked @ around.T
+
+    def run(batches):
+        best, lists = np.full((len(asked), NEIGHBOURS), -np.inf), np.zeros((len(asked), NEIGHBOURS), dtype=np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            score = asked @ unit(_matrix(batch.column("vector"))).T
+            score[own[:, None] == batch.column("vec_id").to_numpy()] = -np.inf
+            score = np.concatenate([best, score], axis=1)
+            held = np.concatenate([lists, np.tile(batch.column("list").to_numpy(), (len(asked), 1))], axis=1)
+            top = np.argpartition(-score, NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
+            best, lists = np.take_along_axis(score, top, axis=1), np.take_along_axis(held, top, axis=1)
+        query, place = np.nonzero(best > -np.inf)
+        held = lists[query, place]
+        needed = (near[query] > near[query, held][:, None]).sum(axis=1) + 1
+        yield pa.record_batch([pa.array(query), pa.array(best[query, place]), pa.array(needed)], names=["query", "score", "needed"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "needed")
+    needed = stored.select("vec_id", "vector", "list").mapInArrow(run, "query long, score double, needed long") \
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).select("needed").toArrow()
+    needed = np.sort(needed["needed"].to_numpy())
+    return int(needed[math.ceil(LIST_RECALL * len(needed)) - 1]) if len(needed) else len(around)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """The five nearest ``vectors`` found for each of ``queries``.
 
@@ -153,10 +188,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame) -> DataFrame:
             .select("vec_id", "vector", F.explode("lists").alias("list"))
 
     stored = materialize(nearest_lists(vectors, 1))
+    probes = lists_needed(stored, queries, around)
     parts = stored.groupBy("list").agg(F.ceil(F.count("*") / LIST_ROWS).cast("int").alias("parts"))
     stored = stored.join(F.broadcast(parts), "list") \
         .select("list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
-    asked = nearest_lists(queries, min(PROBES, count)).join(F.broadcast(parts), "list") \
+    asked = nearest_lists(queries, probes).join(F.broadcast(parts), "list") \
         .select(F.col("list").alias("list"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                 "vec_id", "vector")
     found = asked.groupBy("list", "part").cogroup(stored.groupBy("list", "part")) \

@@ -33,6 +33,15 @@ def test_recall_on_embeddings(spark, data_root):
     assert np.mean(hits) >= 0.95
 
 
+def test_recall_with_many_lists(spark):
+    """Random directions, the hardest case for lists."""
+    vectors = np.random.default_rng(2).standard_normal((20_000, 64))
+    expected = brute_force(np.arange(20_000), vectors)
+    found = search(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"))
+    hits = [len({i for i, _ in found[q]} & {i for i, _ in near}) / len(near) for q, near in expected.items()]
+    assert np.mean(hits) >= 0.95
+
+
 def test_odd_vectors_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (9, [2.0, 2.0]), (3, [0.5, 0.5]), (5, [1e300, 0.0]), (5, [1e300, 0.0]), (7, [-1.0, 0.0]),
