@@ -63,6 +63,16 @@ class Profile:
     def n_symbols(self) -> np.ndarray:
         return self._per_text(_IS_SYMBOL[self.words.data])
 
+    @cached_property
+    def n_unspaced(self) -> np.ndarray:
+        """Characters of scripts written without spaces between words: Thai,
+        Lao, Burmese, Khmer, kana and Han."""
+        lead = self.words.data
+        then = np.append(lead[1:], 0)
+        return self._per_text(
+            (lead >= 0xE4) & (lead <= 0xE9) | (lead == 0xE3) & (then >= 0x81) | (lead == 0xF0) & (then >= 0xA0) & (then < 0xB4)
+            | (lead == 0xE0) & (then >= 0xB8) & (then <= 0xBB) | (lead == 0xE1) & np.isin(then, (0x80, 0x81, 0x9E, 0x9F)))
+
     @cached_property
     def n_letter_words(self) -> np.ndarray:
         with_letter = range_sums(_IS_LETTER[self.words.data], self.words.starts, self.words.ends) > 0
@@ -124,7 +134,8 @@ RULES: dict[str, Rule] = {
     "repeated_lines": lambda p: (p.n_dup_lines >= 4) & (100 * p.n_dup_lines > 30 * p.n_lines),
     "stutter": lambda p: 100 * p.n_stutters > 20 * p.n_words,
     "symbols": lambda p: 100 * p.n_symbols > 20 * p.n_words,
-    "word_length": lambda p: (p.word_chars < 2 * p.n_words) | (p.word_chars > 15 * p.n_words),
+    # Without spaces, each character may be a word.
+    "word_length": lambda p: (p.word_chars < 2 * p.n_words) | (p.word_chars > 15 * (p.n_words + p.n_unspaced)),
     "few_letters": lambda p: 100 * p.n_letter_words < 60 * p.n_words,
 }
 

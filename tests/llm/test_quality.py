@@ -54,6 +54,15 @@ def test_rule_order_does_not_change_the_verdict():
     assert list(quality.passes(profile, list(quality.RULES))) == list(quality.passes(profile, list(quality.RULES)[::-1]))
 
 
+def test_scripts_without_spaces_have_no_long_words():
+    """Made-up sentences, with a space only after each."""
+    texts = ["".join(chr(first + (7 * i + k) % 40) for k in range(30)) + end for first, end in
+             ((0x4E00, "。"), (0x3042, "。"), (0x0E01, ""), (0x1780, "។")) for i in range(25)]
+    texts = [" ".join(texts[at:at + 25]) for at in range(0, 100, 25)]
+    latin = " ".join("abcdefghijklmnopqrst" + str(i) for i in range(25))
+    assert quality.RULES["word_length"](quality.Profile(pa.array([*texts, latin]))).tolist() == [False] * 4 + [True]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality.quality_counts(docs).count() == 0
