@@ -69,10 +69,24 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Folders that this process named, and may therefore remove again.
+_own_dirs: set[str] = set()
+
+
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the shared folder for one job run."""
-    base = shared_dir(spark)
-    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _own_dirs.add(path)
+    return path
+
+
+def remove_output_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder from ``new_output_dir`` that no later step reads."""
+    if path not in _own_dirs:
+        raise ValueError(f"{path} was not made by this process")
+    _own_dirs.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df):
