@@ -16,12 +16,14 @@ is changed: counts are kept by the words themselves.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -153,15 +155,16 @@ def _count_slice(part: _Slice, langs: list[str], scan: int, shards: int, reached
             ready[at], codes[at] = since(first, texts)[found], found
 
 
-def _scan(texts: DataFrame, scan: int, shards: int, reached: np.ndarray) -> DataFrame:
-    shared, limit = texts.sparkSession.sparkContext.broadcast(reached), SLICE_BYTES
+def _scan(texts: DataFrame, scan: int, shards: int, packed: Broadcast) -> DataFrame:
+    limit = SLICE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.frombuffer(zlib.decompress(packed.value), dtype=np.uint8)
         for batch in batches:
             langs = batch.column("lang").dictionary_encode().dictionary.to_pylist()
             for part in _slices(batch, limit):
                 if part.size:
-                    yield from _count_slice(part, langs, scan, shards, shared.value)
+                    yield from _count_slice(part, langs, scan, shards, reached)
 
     return texts.mapInArrow(run, _COUNT_FIELDS)
 
@@ -188,7 +191,9 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     totals, path, scan, last_reached = None, None, 0, 0
     # What reached the threshold in a scan may start longer phrases in the next.
     while scan <= last_reached + shards:
-        counted = _scan(documents.where(F.col("shard") == scan % shards).select("lang", "text"), scan, shards, reached) \
+        # The table is mostly empty, and each copy on an executor takes disk.
+        packed = spark.sparkContext.broadcast(zlib.compress(reached, 1))
+        counted = _scan(documents.where(F.col("shard") == scan % shards).select("lang", "text"), scan, shards, packed) \
             .withColumn("reached", F.lit(None).cast("int"))
         keys = ["lang", "phrase", "length", "start"]
         merged = counted if totals is None else counted.unionByName(totals)
@@ -197,6 +202,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         complete = F.col("start") + shards <= scan + 1
         old, path = path, new_output_dir(spark, "phrase-counts")
         merged.where(~complete | (F.col("n") >= threshold) | (F.col("length") == 0)).write.parquet(path)
+        packed.destroy()
         totals = spark.read.parquet(path)
         if old:
             remove_output_dir(spark, old)
