@@ -22,13 +22,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.corpus import read_corpus
-from tablewise.llm.texts import text_buffer
+from tablewise.llm.texts import BASE, mix, range_hashes, text_buffer
 from tablewise.session import materialize, new_output_dir, remove_output_dir
 from tablewise.shipping import ship_package
 
@@ -37,9 +38,9 @@ THRESHOLD = 30
 MOST_PER_LANGUAGE = 2_000
 # A phrase goes if a longer one holds it in this share of its places.
 HELD_PERCENT = 80
-SHARDS = 3
+SHARDS = 2
 SLOTS, NEVER = 1 << 24, 255
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 _WORD, _GAP, _BREAK = 0, 1, 2
 _KINDS = np.zeros(256, dtype=np.uint8)
@@ -47,55 +48,59 @@ _KINDS[[0x09, 0x20]] = _GAP
 _KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_COUNT_FIELDS = "lang string, phrase string, length int, start int, n long"
+_NOTHING, _SPACE, _TAB = (pa.scalar(text, pa.large_binary()) for text in (b"", b" ", b"\t"))
 
 
-def _first_places(codes: np.ndarray, n: int) -> np.ndarray:
-    """Where each of the codes 0 to ``n - 1`` occurs first."""
-    first = np.empty(n, dtype=np.int64)
-    first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-    return first
+def _word_hashes(words: pa.Array, langs: np.ndarray) -> np.ndarray:
+    """A hash of each word and the hash of its language."""
+    data, offsets = text_buffer(words)
+    return mix(range_hashes(data.astype(np.uint64) + np.uint64(1), offsets[:-1], offsets[1:]) ^ langs)
+
+
+def _longer(shorter: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of all but the last word, and of that."""
+    return mix(shorter * np.uint64(BASE) + last)
+
+
+def _lang_hashes(langs: pa.Array) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(lang or "") for lang in langs.to_pylist()], dtype=np.uint64)
 
 
 class _Slice:
     """The words of some whole pieces of text.
 
-    ``raw`` holds them in lower case with one space after each; word i starts
-    at ``at[i]``.  ``lang`` numbers the language of each word.
+    ``words`` numbers them, equal for equal words of one language; ``terms``
+    and ``langs`` hold the word and the number of the language for each of the
+    ``distinct`` numbers.
     """
 
     def __init__(self, data: np.ndarray, kinds: np.ndarray, offsets: np.ndarray, lang: np.ndarray):
         ink = np.zeros(len(data) + 1, dtype=bool)
         np.equal(kinds, _WORD, out=ink[1:])
-        starts = np.flatnonzero(ink[1:] & ~ink[:-1])
+        starts, ends = np.flatnonzero(ink[1:] & ~ink[:-1]), np.flatnonzero(~ink[1:] & ink[:-1])
         self.size = len(starts)
-        # A slice ends in a break, so every word has a byte behind it.
-        kept = np.where(ink[1:], _LOWER[data], np.uint8(32))[ink[1:] | ink[:-1]]
-        self.raw = kept.tobytes()
-        lengths = np.diff(np.searchsorted(np.flatnonzero(ink[1:] | ink[:-1]), starts), append=len(kept)) if self.size else starts
-        self.at = np.concatenate([[0], np.cumsum(lengths)])
         # Words of one piece have as many breaks before them.
         self.piece = np.cumsum(kinds == _BREAK, dtype=np.int32)[starts]
-        self.lang = np.repeat(lang, np.diff(np.searchsorted(starts, offsets)))
-
-    def codes(self) -> tuple[np.ndarray, int]:
-        """A number for each word, equal for equal words of one language."""
-        words = pa.Array.from_buffers(pa.large_binary(), self.size, [None, pa.py_buffer(self.at), pa.py_buffer(self.raw)])
-        words = words.dictionary_encode()
-        codes, distinct = pd.factorize(self.lang.astype(np.int64) * max(len(words.dictionary), 1) + words.indices.to_numpy())
-        return codes, len(distinct)
-
-    def texts(self, first: np.ndarray, length: int) -> list[bytes]:
-        """The runs of ``length`` words that start at the words ``first``."""
-        raw = self.raw
-        return [raw[a:b] for a, b in zip(self.at[first].tolist(), (self.at[first + length] - 1).tolist())]
-
-
-def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[_Slice]:
+        at = np.concatenate([[0], np.cumsum(ends - starts)])
+        letters = pa.py_buffer(_LOWER[data[ink[1:]]])
+        found = pa.Array.from_buffers(pa.large_binary(), self.size, [None, pa.py_buffer(at), letters]).dictionary_encode()
+        lang, terms = np.repeat(lang, np.diff(np.searchsorted(starts, offsets))), max(len(found.dictionary), 1)
+        self.words, pairs = pd.factorize(lang.astype(np.int64) * terms + found.indices.to_numpy())
+        self.distinct, self.langs = len(pairs), pairs // terms
+        self.terms = found.dictionary.take(pa.array(pairs % terms))
+
+    def keys(self, langs: pa.Array, first: np.ndarray, length: int) -> pa.Array:
+        """Language and text of the runs of ``length`` words from ``first``."""
+        runs = [self.terms.take(pa.array(self.words[first + i])) for i in range(length)]
+        runs = pc.binary_join_element_wise(*runs, _SPACE) if length > 1 else runs[0]
+        return pc.binary_join_element_wise(langs.take(pa.array(self.langs[self.words[first]])), runs, _TAB)
+
+
+def _slices(batch: pa.RecordBatch, lang: np.ndarray, limit: int) -> Iterator[_Slice]:
     """The texts of a batch, each ending in a break, in parts of about
     ``limit`` bytes, cut at breaks."""
     data, offsets = text_buffer(batch.column("text"))
-    kinds, lang = _KINDS[data], batch.column("lang").dictionary_encode().indices.to_numpy()
+    kinds = _KINDS[data]
     breaks = np.flatnonzero(kinds == _BREAK) + 1
     cuts = np.unique(breaks[np.searchsorted(breaks, np.arange(limit, len(data), limit))])
     edges = np.unique([0, *cuts.tolist(), len(data)]).tolist()
@@ -103,70 +108,97 @@ def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[_Slice]:
         yield _Slice(data[start:end], kinds[start:end], np.clip(offsets, start, end) - start, lang)
 
 
-def _count_slice(part: _Slice, langs: list[str], scan: int, shards: int, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _first_places(codes: np.ndarray, n: int) -> np.ndarray:
+    """Where each of the codes 0 to ``n - 1`` occurs first."""
+    first = np.empty(n, dtype=np.int64)
+    first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
+    return first
+
+
+def _counted(keys: pa.Array, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([keys.cast(pa.large_string()).cast(pa.string()), pa.array(starts.astype(np.int32)), pa.array(counts)],
+                           names=["key", "start", "n"])
+
+
+def _count_slice(part: _Slice, langs: pa.Array, scan: int, shards: int, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Occurrences of the phrases that this scan counts.
 
     ``reached`` tells in which scan the phrases of a hash value reached the
     threshold.  During the first circle the empty phrase counts every word.
     """
-    seeds = [xxhash.xxh64_intdigest(lang.encode(), 42) for lang in langs]
-
-    def rows(length, first, texts, starts, counts):
-        names = pa.DictionaryArray.from_arrays(pa.array(part.lang[first], pa.int32()), pa.array(langs, pa.string())).cast(pa.string())
-        return pa.record_batch([names, pa.array(texts, pa.binary()).cast(pa.string()),
-                                pa.array(np.full(len(first), length, np.int32)), pa.array(starts.astype(np.int32)), pa.array(counts)],
-                               names=["lang", "phrase", "length", "start", "n"])
-
-    def since(first, texts):
-        """When each phrase reached the threshold."""
-        places = np.fromiter((xxhash.xxh64_intdigest(text, seeds[lang]) % len(reached)
-                              for text, lang in zip(texts, part.lang[first].tolist())), np.int64, len(texts))
-        return reached[places]
-
-    words, n_words = part.codes()
-    first = _first_places(words, n_words)
-    texts = part.texts(first, 1)
+    words, n_words = part.words, part.distinct
+    counts = np.bincount(words, minlength=n_words)
     if scan < shards:
-        counts, zeros = np.bincount(words, minlength=n_words), np.zeros(n_words)
-        yield rows(1, first, texts, zeros, counts)
-        totals = np.bincount(part.lang, minlength=len(langs))
-        used = np.flatnonzero(totals)
-        yield rows(0, _first_places(part.lang, len(langs))[used], [b""] * len(used), np.zeros(len(used)), totals[used])
-    ready, codes = since(first, texts)[words], words
+        yield _counted(part.keys(langs, _first_places(words, n_words), 1), np.zeros(n_words), counts)
+        totals = np.bincount(part.langs, counts, len(langs)).astype(np.int64)
+        yield _counted(pc.binary_join_element_wise(langs, _NOTHING, _TAB), np.zeros(len(langs)), totals)
+    single = _word_hashes(part.terms, _lang_hashes(langs)[part.langs])
+    hashes, codes = single, words
+    ready = reached[(hashes % np.uint64(len(reached))).astype(np.int64)][words]
     for length in range(2, LONGEST + 1):
         if part.size < length:
             return
-        start = np.maximum(ready[:-1], ready[1:]).astype(np.int64) + 1
+        start = np.maximum(ready[:-1], ready[1:]).astype(np.int16) + 1
         if length == 2:
             start[part.piece[:-1] != part.piece[1:]] = NEVER
         at = np.flatnonzero(start <= min(scan, NEVER - 1))
         if not len(at):
             return
-        found, distinct = pd.factorize(codes[at].astype(np.int64) * n_words + words[at + length - 1])
-        first = at[_first_places(found, len(distinct))]
-        texts = part.texts(first, length)
-        open_ = start[first] + shards > scan
-        if open_.any():
-            yield rows(length, first[open_], [text for text, counts in zip(texts, open_.tolist()) if counts],
-                       start[first][open_], np.bincount(found)[open_])
+        last = words[at + length - 1]
+        found, distinct = pd.factorize(codes[at] * n_words + last)
+        places = _first_places(found, len(distinct))
+        first = at[places]
+        counting = start[first] + shards > scan
+        if counting.any():
+            yield _counted(part.keys(langs, first[counting], length), start[first][counting], np.bincount(found)[counting])
         if length < LONGEST:
-            ready = np.full(len(start), NEVER, dtype=np.uint8)
-            codes = np.zeros(len(start), dtype=np.int64)
-            ready[at], codes[at] = since(first, texts)[found], found
+            hashes = _longer(hashes[codes[first]], single[last[places]])
+            ready, codes = np.full(len(start), NEVER, dtype=np.uint8), np.zeros(len(start), dtype=np.int64)
+            ready[at], codes[at] = reached[(hashes % np.uint64(len(reached))).astype(np.int64)][found], found
 
 
 def _scan(texts: DataFrame, scan: int, shards: int, packed: Broadcast) -> DataFrame:
+    """``key`` (language, tab, phrase), ``start``, the scan from which the
+    phrase is counted, and ``n``, its occurrences in some part of ``texts``."""
     limit = SLICE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = np.frombuffer(zlib.decompress(packed.value), dtype=np.uint8)
         for batch in batches:
-            langs = batch.column("lang").dictionary_encode().dictionary.to_pylist()
-            for part in _slices(batch, limit):
+            langs = batch.column("lang").dictionary_encode()
+            names = langs.dictionary.cast(pa.large_string()).cast(pa.large_binary())
+            for part in _slices(batch, langs.indices.to_numpy(), limit):
                 if part.size:
-                    yield from _count_slice(part, langs, scan, shards, reached)
+                    yield from _count_slice(part, names, scan, shards, reached)
+
+    return texts.mapInArrow(run, "key string, start int, n long")
+
+
+def _readable(counts: DataFrame) -> DataFrame:
+    """``lang``, ``phrase``, ``length`` in words and ``n`` of counted keys."""
+    phrase = F.substring_index("key", "\t", -1)
+    length = F.when(phrase == "", 0).otherwise(1 + F.char_length(phrase) - F.char_length(F.replace(phrase, F.lit(" "))))
+    return counts.select(F.expr("left(key, char_length(key) - char_length(substring_index(key, '\t', -1)) - 1)").alias("lang"),
+                         phrase.alias("phrase"), length.alias("length"), "n")
+
+
+def _hash_values(phrases: DataFrame, slots: int) -> DataFrame:
+    """``slot``, the place of each phrase in the table of hash values, from 1."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pc.split_pattern(batch.column("phrase"), " ")
+            first, sizes = words.offsets.to_numpy()[:-1], pc.list_value_length(words).to_numpy()
+            names = batch.column("lang").dictionary_encode()
+            lang = _lang_hashes(names.dictionary)[names.indices.to_numpy()]
+            single = _word_hashes(words.flatten(), np.repeat(lang, sizes))
+            hashes = single[first]
+            for length in range(2, LONGEST):
+                more = sizes >= length
+                hashes[more] = _longer(hashes[more], single[first[more] + length - 1])
+            yield pa.record_batch([pa.array((hashes % np.uint64(slots)).astype(np.int64) + 1)], names=["slot"])
 
-    return texts.mapInArrow(run, _COUNT_FIELDS)
+    return phrases.select("lang", "phrase").mapInArrow(run, "slot long")
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", threshold: int = THRESHOLD,
@@ -193,31 +225,29 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     while scan <= last_reached + shards:
         # The table is mostly empty, and each copy on an executor takes disk.
         packed = spark.sparkContext.broadcast(zlib.compress(reached, 1))
-        counted = _scan(documents.where(F.col("shard") == scan % shards).select("lang", "text"), scan, shards, packed) \
-            .withColumn("reached", F.lit(None).cast("int"))
-        keys = ["lang", "phrase", "length", "start"]
+        counted = _scan(documents.where(F.col("shard") == scan % shards).select("lang", "text"), scan, shards, packed)
         merged = counted if totals is None else counted.unionByName(totals)
-        merged = merged.groupBy(*keys).agg(F.sum("n").alias("n"), F.min("reached").alias("reached")) \
-            .withColumn("reached", F.coalesce("reached", F.when(F.col("n") >= threshold, scan)))
-        complete = F.col("start") + shards <= scan + 1
+        merged = merged.groupBy("key", "start").agg(F.sum("n").alias("n"))
+        counting = F.col("start") + shards > scan
         old, path = path, new_output_dir(spark, "phrase-counts")
-        merged.where(~complete | (F.col("n") >= threshold) | (F.col("length") == 0)).write.parquet(path)
+        merged.where((F.col("start") + shards > scan + 1) | (F.col("n") >= threshold) | F.col("key").endswith("\t")).write.parquet(path)
         packed.destroy()
         totals = spark.read.parquet(path)
         if old:
             remove_output_dir(spark, old)
-        # One bit for each hash value with a phrase that is new above the threshold.
-        slot = F.pmod(F.xxhash64("lang", "phrase"), F.lit(SLOTS)) + 1
-        fresh = totals.where((F.col("reached") == scan) & F.col("length").between(1, LONGEST - 1)) \
-            .groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        # One bit for each hash value with a phrase above the threshold.
+        frequent = _readable(totals.where(counting & (F.col("n") >= threshold)))
+        fresh = _hash_values(frequent.where(F.col("length").between(1, LONGEST - 1)), SLOTS) \
+            .groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
         for bucket, bits in fresh.collect():
             held = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool)
             view = reached[(bucket - 1) * len(held):bucket * len(held)]
-            view[held & (view == NEVER)] = scan
-            last_reached = scan
+            if (held & (view == NEVER)).any():
+                view[held & (view == NEVER)] = scan
+                last_reached = scan
         scan += 1
     remove_output_dir(spark, dealt)
-    return totals.select("lang", "phrase", "length", "n")
+    return _readable(totals)
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
