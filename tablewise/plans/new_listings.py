@@ -34,13 +34,23 @@ OUTBOX_COLUMNS = ["run_id", "search_id", "n_items", "subject", "body", "recipien
 
 
 def process_runs(spark: SparkSession, runs: DataFrame, index_pages: DataFrame, detail_pages: DataFrame,
-                 subscribers: DataFrame, state_dir: str, run_id: int | None = None) -> DataFrame:
+                 subscribers: DataFrame, state_dir: str, run_id: int | None = None,
+                 closed: F.Column | None = None) -> DataFrame:
     """Process every completed run not yet committed (or only ``run_id``),
     write snapshots, outbox and commits, and return the whole committed
-    outbox."""
+    outbox.
+
+    ``closed`` tells which runs have all their pages.  The others wait, and so
+    do all later runs of the same search, whose digests depend on them.
+    """
     ok = pl.ok_runs(runs)
     commits = read_committed(spark, state_dir)
     pending = ok.join(commits.select("run_id"), on="run_id", how="left_anti")
+    if closed is not None:
+        place = F.struct("started_at", "run_id")
+        barriers = pending.where(~F.coalesce(closed, F.lit(False))).groupBy("search_id").agg(F.min(place).alias("_barrier"))
+        pending = pending.join(barriers, on="search_id", how="left") \
+            .where(F.col("_barrier").isNull() | (place < F.col("_barrier"))).select(*ok.columns)
     if run_id is not None:
         pending = pending.where(F.col("run_id") == run_id)
     batch = _next_batch(commits)

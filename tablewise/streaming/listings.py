@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.operators.html import cards_of
-from tablewise.operators.ordering import attach_one_row
 from tablewise.plans import listings as pl
 from tablewise.plans.new_listings import process_runs
 from tablewise.session import new_output_dir
@@ -31,6 +30,8 @@ from tablewise.sources.tables import SCHEMAS
 
 # How late a page may arrive after its run finished.
 PAGE_LATENESS_HOURS = 72
+# A run whose finish time was not recorded has ended this long after its start.
+LONGEST_RUN_HOURS = 24
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -201,10 +202,10 @@ def run_new_listing_stream(spark: SparkSession, source_dir: str, state_dir: str,
 
     A completed run is closed when its pages can no longer arrive: both
     page sources have seen an ingestion more than the lateness bound after
-    the run finished, or the input is known to be complete.  Late pages therefore
-    always count in their own run.  Closed runs go through the same
-    commit protocol as the batch job, so restarts never skip or repeat a
-    run.
+    the run finished, or the input is known to be complete.  Late pages
+    therefore always count in their own run.  The runs of a search are
+    processed in order, each after its predecessor.  They go through the same
+    commit protocol as the batch job, so restarts never skip or repeat a run.
     """
     ship_package(spark)
     for name, key in (("crawl_runs", "run_id"), ("index_pages", "page_id"), ("detail_pages", "fetch_id")):
@@ -212,19 +213,17 @@ def run_new_listing_stream(spark: SparkSession, source_dir: str, state_dir: str,
     runs = _landed(spark, state_dir, "crawl_runs")
     pages = _landed(spark, state_dir, "index_pages")
     details = _landed(spark, state_dir, "detail_pages")
-    if input_complete:
-        closed = runs
-    else:
+    closed = None
+    if not input_complete:
         # Like a multi-source watermark: the slower of the two page sources
         # decides how far arrival has progressed.
-        seen = attach_one_row(pages.agg(F.max("ingested_at").alias("_p")),
-                              details.agg(F.max("ingested_at").alias("_d"))).select(F.least("_p", "_d").alias("_seen"))
-        horizon = F.col("_seen") - F.expr(f"INTERVAL {PAGE_LATENESS_HOURS} HOURS")
-        closed = attach_one_row(runs, seen).where(F.col("finished_at") <= horizon).drop("_seen")
+        arrived = [source.agg(F.unix_micros(F.max("ingested_at"))).first()[0] for source in (pages, details)]
+        ended = F.coalesce(F.col("finished_at"), F.col("started_at") + F.expr(f"INTERVAL {LONGEST_RUN_HOURS} HOURS"))
+        closed = ended + F.expr(f"INTERVAL {PAGE_LATENESS_HOURS} HOURS") <= F.timestamp_micros(F.lit(min(a or 0 for a in arrived)))
     # Subscriptions are reference data: the current table, not a stream.
     subscribers = spark.read.schema(SCHEMAS["subscribers"]).option("pathGlobFilter", "subscribers*.parquet") \
         .parquet(source_dir)
-    return process_runs(spark, closed, pages, details, subscribers, state_dir)
+    return process_runs(spark, runs, pages, details, subscribers, state_dir, closed=closed)
 
 
 def new_listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,24 +12,24 @@ from tablewise.streaming import listings as streams
 
 
 class Arrivals:
-    """The listing tables of sf0.01 cut in two by time, delivered one part
-    after the other into the same source folder (subscriptions whole, with
-    the first part)."""
+    """The listing tables cut in parts by time, delivered one part after the
+    other into the same source folder (subscriptions whole, with the first
+    part)."""
 
     TABLES = (("crawl_runs", "started_at"), ("index_pages", "ingested_at"),
               ("detail_pages", "ingested_at"), ("subscribers", "subscribed_at"))
 
-    def __init__(self, data_dir, folder):
-        self.data_dir, self.folder = data_dir, str(folder)
+    def __init__(self, data_dir, folder, parts=2):
+        self.data_dir, self.folder, self.parts = data_dir, str(folder), parts
         os.makedirs(self.folder, exist_ok=True)
 
     def deliver(self, part):
         for name, ts in self.TABLES:
             table = pq.read_table(os.path.join(self.data_dir, f"{name}.parquet")).sort_by(ts)
-            half = table.num_rows // 2
+            edges = [table.num_rows * i // self.parts for i in range(self.parts + 1)]
             if name == "subscribers":
-                half = table.num_rows      # reference data: all of it arrives first
-            piece = table.slice(0, half) if part == 1 else table.slice(half)
+                edges[1:] = [table.num_rows] * self.parts      # reference data: all of it arrives first
+            piece = table.slice(edges[part - 1], edges[part] - edges[part - 1])
             pq.write_table(piece, os.path.join(self.folder, f"{name}-{part:04d}.parquet"))
         return self.folder
 
@@ -70,3 +70,20 @@ def test_incremental_stream_equals_batch_digest(spark, mid_dir, arrivals, tmp_pa
     early_rows = {r.run_id: tuple(r) for r in early.collect()}
     final_rows = {r.run_id: tuple(r) for r in final.collect()}
     assert all(final_rows[k] == v for k, v in early_rows.items())
+
+
+def test_stream_waits_for_runs_without_finish_time(spark, data_root, tmp_path):
+    """Stopped and restarted at several points, with completed runs that lack
+    a finish time: nothing is committed early that the whole input changes."""
+    odd = os.path.join(data_root, "odd")
+    runs = spark.read.parquet(f"{odd}/crawl_runs.parquet")
+    assert runs.where("status = 'ok' and finished_at is null").count() > 0
+    arrivals, state = Arrivals(odd, tmp_path / "source", parts=4), str(tmp_path / "state")
+    committed = []
+    for part in (1, 2, 3, 4):
+        outbox = streams.run_new_listing_stream(spark, arrivals.deliver(part), state, input_complete=part == 4)
+        committed.append({r.run_id: tuple(r) for r in outbox.collect()})
+    final = committed[-1]
+    assert final == {r.run_id: tuple(r) for r in new_listings.new_listing_digest(spark, odd).collect()}
+    assert 0 < len(committed[1]) < len(committed[2]) < len(final)
+    assert all(final[run] == row for early in committed for run, row in early.items())
