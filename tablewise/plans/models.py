@@ -17,6 +17,8 @@ from tablewise.functions import customers as cf
 from tablewise.operators import evaluation as ev
 from tablewise.operators import features as fe
 from tablewise.operators import models as mo
+from tablewise.operators.ordering import running_totals
+from tablewise.operators.selection import cross_validate
 from tablewise.plans.customers import PROFILE_SQL, basic_reasons, load_profile, sorted_reasons, with_derived
 from tablewise.session import new_output_dir
 from tablewise.sources.tables import read_table
@@ -30,6 +32,7 @@ SPEND_SEED, SPEND_TEST_SHARE = 9988, 0.3
 # Class weights of the buyer model: equal, so they act as a doubled penalty.
 BUYER_CLASS_WEIGHTS = {0: 0.5, 1: 0.5}
 DECISION_THRESHOLD = 0.5
+BUYER_PENALTIES, BUYER_FOLDS = [0.01, 0.1, 0.5, 1.0, 10.0], 5
 
 
 def _complete(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -163,6 +166,53 @@ def prospect_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_prospect_quarantine(spark, data_dir, new_output_dir(spark, "prospect_quarantine"))
 
 
+# ---------------------------------------------------------------- drift
+
+DRIFT_NUMBERS = ["number_cars_owned", "number_children_at_home", "total_children", "yearly_income"]
+
+
+def feature_drift(training: DataFrame, scored: DataFrame, categorical: list[str], numbers: list[str]) -> DataFrame:
+    """How far the values of each feature in ``scored`` differ from ``training``.
+
+    ``distance`` is 0 for equal distributions and 1 for separate ones: of text
+    half the summed difference of shares, of numbers the largest difference
+    between the shares of rows up to any value.  ``n_unseen`` counts scored rows
+    whose text no training row has or whose number lies outside the training
+    range.  Missing values do not count; without values on one side the distance
+    is NULL.
+    """
+    def counted(columns: list[str], kind: str) -> DataFrame:
+        """Rows of both sides per feature and value."""
+        sides = []
+        for df, in_training in ((training, 1), (scored, 0)):
+            long_form = df.select(*[F.col(c).cast(kind).alias(c) for c in columns]).unpivot([], columns, "feature", "value")
+            sides.append(long_form.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count("*").alias("n"))
+                         .select("feature", "value", (F.col("n") * in_training).alias("a"), (F.col("n") * (1 - in_training)).alias("b")))
+        return sides[0].unionByName(sides[1]).groupBy("feature", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+
+    def summed(values: DataFrame, gap: F.Column, combine, unseen: F.Column, keys: list[str]) -> DataFrame:
+        totals = values.groupBy("feature").agg(F.sum("a").alias("n_a"), F.sum("b").alias("n_b"), *keys)
+        return values.join(totals, "feature").groupBy("feature", "n_a", "n_b").agg(
+            combine(F.abs(gap)).alias("distance"), F.sum(F.when(unseen, F.col("b")).otherwise(0)).alias("n_unseen"))
+
+    text = summed(counted(categorical, "string"), F.try_divide("a", "n_a") - F.try_divide("b", "n_b"),
+                  lambda gap: F.sum(gap) / 2, F.col("a") == 0, [])
+    # Each value stands behind the running totals up to it.
+    ordered = running_totals(counted(numbers, "long"), ["feature"], ["value"], ["a", "b"])
+    up_to = F.try_divide(F.col("a_before") + F.col("a"), "n_a") - F.try_divide(F.col("b_before") + F.col("b"), "n_b")
+    known = [F.min(F.when(F.col("a") > 0, F.col("value"))).alias("low"), F.max(F.when(F.col("a") > 0, F.col("value"))).alias("high")]
+    number = summed(ordered, up_to, F.max, F.coalesce(~F.col("value").between(F.col("low"), F.col("high")), F.lit(True)), known)
+    every = training.sparkSession.createDataFrame([(c,) for c in [*categorical, *numbers]], "feature string")
+    return every.join(text.unionByName(number), "feature", "left").select(
+        "feature", F.coalesce("n_a", F.lit(0)).alias("n_training"), F.coalesce("n_b", F.lit(0)).alias("n_prospects"),
+        "distance", F.coalesce("n_unseen", F.lit(0)).alias("n_unseen"))
+
+
+def prospect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the prospects differ from the customers the buyer model learns from."""
+    return feature_drift(buyer_training_rows(spark, data_dir), prospect_rows(spark, data_dir), BUYER_CATEGORICAL, DRIFT_NUMBERS)
+
+
 # ---------------------------------------------------------------- spend model
 
 def _spend_model(train: DataFrame, spec_source: DataFrame):
@@ -243,6 +293,34 @@ def buyer_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_buyer_classifier(spark, data_dir, new_output_dir(spark, "buyer_classifier"))
 
 
+def run_buyer_model_selection(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Job: compare penalties of the buyer model by cross-validation, write the
+    held-out probabilities with their folds, fit the best penalty on all
+    labelled customers and save that model.
+
+    Returns one row per penalty.  The saved model has the layout that
+    ``score_buyers_with_saved_model`` reads.
+    """
+    buyer_training_rows(spark, data_dir).write.mode("overwrite").parquet(f"{output_dir}/training_rows")
+    rows = spark.read.parquet(f"{output_dir}/training_rows")
+    plain = fe.fit_spec(rows, BUYER_CATEGORICAL, NUMERIC_FEATURES, standardize=False)
+    cross_validate(rows, plain.array(), plain.width - len(NUMERIC_FEATURES), plain.width, "bike_buyer", "customer_id",
+                   BUYER_PENALTIES, BUYER_FOLDS, BUYER_SEED, f"{output_dir}/validation") \
+        .write.mode("overwrite").parquet(f"{output_dir}/penalties")
+    scores = spark.read.parquet(f"{output_dir}/penalties")
+    best = scores.where("chosen").first()
+    if best is not None:
+        spec = fe.fit_spec(rows, BUYER_CATEGORICAL, NUMERIC_FEATURES)
+        model = mo.fit_logistic(rows, spec, "bike_buyer", c=best.penalty_c, tol=1e-9)
+        fe.save_spec(spark, spec, f"{output_dir}/model/spec")
+        model.write().overwrite().save(f"{output_dir}/model/logistic")
+    return scores
+
+
+def buyer_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_buyer_model_selection(spark, data_dir, new_output_dir(spark, "buyer_model_selection"))
+
+
 def run_spend_regression(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Job: fit levels and scaler once on spend training rows, hold out a
     seeded 30%, fit least squares on the rest, write holdout metrics,
@@ -356,6 +434,45 @@ SELECT customer_id, reasons FROM (
 ) WHERE len(reasons) > 0
 """
 
+PROSPECT_DRIFT_SQL = BUYER_TRAINING_ROWS_SQL + """
+, p_dated AS (
+  SELECT p.*, CASE WHEN regexp_full_match(p.birth_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                   THEN try_strptime(p.birth_date, '%m/%d/%Y')::DATE END AS pbd
+  FROM prospects p
+), p_aged AS (
+  SELECT *, CASE WHEN pbd <= DATE '1998-01-01' THEN
+              (1998 - year(pbd)) - CASE WHEN pbd + to_years(1998 - year(pbd)) > DATE '1998-01-01' THEN 1 ELSE 0 END
+            END AS page FROM p_dated
+), p_banded AS (
+  SELECT *, CASE WHEN page < 25 THEN '<25' WHEN page <= 45 THEN '25-45' WHEN page <= 55 THEN 'other'
+                 WHEN page > 55 THEN '>55' END AS age_band FROM p_aged
+), texts AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {c} AS v, {side} AS t FROM {table} WHERE {c} IS NOT NULL"
+    for c in BUYER_CATEGORICAL for table, side in (("buyer_rows", 1), ("p_banded", 0))) + """
+), numbers AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {c}::BIGINT AS v, {side} AS t FROM {table} WHERE {c} IS NOT NULL"
+    for c in DRIFT_NUMBERS for table, side in (("buyer_rows", 1), ("p_banded", 0))) + """
+), text_shares AS (
+  SELECT feature, v, SUM(t) AS a, SUM(1 - t) AS b, SUM(SUM(t)) OVER f AS n_a, SUM(SUM(1 - t)) OVER f AS n_b
+  FROM texts GROUP BY feature, v WINDOW f AS (PARTITION BY feature)
+), number_shares AS (
+  SELECT feature, v, SUM(1 - t) AS b, SUM(SUM(t)) OVER up AS a_up, SUM(SUM(1 - t)) OVER up AS b_up,
+         SUM(SUM(t)) OVER f AS n_a, SUM(SUM(1 - t)) OVER f AS n_b,
+         MIN(MIN(v) FILTER (WHERE t = 1)) OVER f AS lo, MAX(MAX(v) FILTER (WHERE t = 1)) OVER f AS hi
+  FROM numbers GROUP BY feature, v
+  WINDOW f AS (PARTITION BY feature), up AS (PARTITION BY feature ORDER BY v)
+)
+SELECT feature, MAX(n_a)::BIGINT AS n_training, MAX(n_b)::BIGINT AS n_prospects,
+       SUM(ABS(a / n_a - b / n_b)) / 2 AS distance, COALESCE(SUM(b) FILTER (WHERE a = 0), 0)::BIGINT AS n_unseen
+FROM text_shares GROUP BY feature
+UNION ALL
+SELECT feature, MAX(n_a)::BIGINT, MAX(n_b)::BIGINT, MAX(ABS(a_up / n_a - b_up / n_b)),
+       COALESCE(SUM(b) FILTER (WHERE v NOT BETWEEN lo AND hi), 0)::BIGINT
+FROM number_shares GROUP BY feature
+"""
+
 
 # ---------------------------------------------------------------- reuse of saved models
 
