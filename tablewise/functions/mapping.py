@@ -12,9 +12,11 @@ from collections.abc import Callable
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def map_column(column: Column, fn: Callable[..., Any], return_type: T.DataType,
@@ -38,3 +40,15 @@ def map_column(column: Column, fn: Callable[..., Any], return_type: T.DataType,
         out[~mask] = [fn(v) for v in values[~mask]]
         return out
     return apply_values(column)
+
+
+def map_values(column: Column, fn: Callable[[Any], Any], return_type: T.DataType) -> Column:
+    """``fn`` applied to every value of ``column``, missing ones included.
+
+    Values arrive as plain Python values (whole numbers stay whole where others
+    are missing), NULL as None; a None that ``fn`` returns becomes NULL.
+    """
+    @arrow_udf(return_type)
+    def apply_all(values: pa.Array) -> pa.Array:
+        return pa.array([fn(value) for value in values.to_pylist()], to_arrow_type(return_type))
+    return apply_all(column)

@@ -15,7 +15,7 @@ value, is the same, and the reported coefficient of a left-out level is 0.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,3 +105,19 @@ def linear_prediction(spec: FeatureSpec, coefficients: list[float], intercept: f
     for t in terms[1:]:
         total = total + t
     return total
+
+
+def fit_boosted_trees(train: DataFrame, features: str, label: str, rounds: int = 30, depth: int = 3,
+                      seed: int = 42) -> GBTClassificationModel | float:
+    """Boosted decision trees for a 0/1 label on a column of feature arrays.
+
+    Returns the label itself if the rows have only one (NaN without rows), as
+    there is nothing to tell apart then.
+    """
+    data = train.select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
+    low, high = data.agg(F.min("label"), F.max("label")).first()
+    if low == high:
+        return float("nan") if low is None else low
+    # Few values per split and small steps keep single rows from deciding.
+    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=depth, stepSize=0.1,
+                         minInstancesPerNode=20, subsamplingRate=0.8, featureSubsetStrategy="onethird", seed=seed).fit(data)

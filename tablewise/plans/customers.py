@@ -11,14 +11,23 @@ tables in ``data_dir`` and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from datetime import date
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewise.functions import customers as cf
+from tablewise.functions.mapping import map_values
 from tablewise.operators import summaries
 from tablewise.operators.ordering import attach_one_row
 from tablewise.operators.quantiles import approx_quantiles, exact_quantiles
 from tablewise.session import new_output_dir
+from tablewise.shipping import ship_package
+from tablewise.sources.files import read_csv_with_markers
 from tablewise.sources.tables import (BIKE_BUYER_SCHEMA, CREDIT_SCHEMA, CUSTOMER_FILE_SCHEMA, MONTH_SPEND_SCHEMA,
                                       read_table, table_path)
 
@@ -89,6 +98,21 @@ def customer_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_customer_profile(spark, data_dir, new_output_dir(spark, "customer_profile"))
 
 
+def build_profile_from_exports(spark: SparkSession, shoppers_csv: str, spend_csv: str, buyers_csv: str,
+                               output_dir: str) -> DataFrame:
+    """Job: build the analysis table from the three exported CSV files and
+    write it as Parquet to ``output_dir``.
+
+    Columns are found by their header names; empty fields, 'NA' and 'NULL' are
+    missing values.
+    """
+    profile = customer_profile(read_csv_with_markers(spark, shoppers_csv, CUSTOMER_FILE_SCHEMA),
+                               read_csv_with_markers(spark, spend_csv, MONTH_SPEND_SCHEMA),
+                               read_csv_with_markers(spark, buyers_csv, BIKE_BUYER_SCHEMA))
+    profile.write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 SEGMENT_SPEND_SQL = """
 WITH joined AS (
   SELECT s.gender, s.birth_date, m.ave_month_spend
@@ -129,6 +153,51 @@ def segment_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_spend_from(load_profile(spark, data_dir, with_buyers=False))
 
 
+def spend_by_segment(shoppers: DataFrame, spend: DataFrame, column: str, segment_of: Callable[[Any], str | None]) -> DataFrame:
+    """Rows and mean monthly spend per segment, which the caller's own function
+    assigns from one value of ``column``.
+
+    The function receives values as they are, None included, and an error in it
+    fails the job.  It runs once for each distinct value, in Python workers.
+    """
+    joined = left_join_on_key(shoppers.select("customer_id", F.col(column).alias("_value")),
+                              spend.select("customer_id", "ave_month_spend"), "customer_id")
+    values = joined.groupBy("_value").agg(F.count("*").alias("n"), F.count("ave_month_spend").alias("known"),
+                                          F.sum("ave_month_spend").alias("total"))
+    return values.withColumn("segment", map_values(F.col("_value"), segment_of, T.StringType())).groupBy("segment").agg(
+        F.sum("n").alias("n_rows"), F.try_divide(F.sum("total"), F.sum("known")).alias("mean_spend"))
+
+
+def birth_decade(text: str | None) -> str:
+    """'1960s' for month/day/year text from 1960 to 1969, else 'unknown'."""
+    parts = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text or "")
+    try:
+        month, day, year = map(int, parts.groups()) if parts else (0, 0, 0)
+        return f"{date(year, month, day).year // 10 * 10}s"
+    except ValueError:
+        return "unknown"
+
+
+def custom_segment_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly spend per birth decade."""
+    ship_package(spark)
+    return spend_by_segment(read_table(spark, data_dir, "shoppers"), read_table(spark, data_dir, "month_spend"),
+                            "birth_date", birth_decade)
+
+
+CUSTOM_SEGMENT_SPEND_SQL = """
+WITH joined AS (
+  SELECT m.ave_month_spend,
+         CASE WHEN regexp_full_match(s.birth_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN try_strptime(s.birth_date, '%m/%d/%Y')::DATE END AS bd
+  FROM shoppers s LEFT JOIN month_spend m ON s.customer_id = m.customer_id
+)
+SELECT CASE WHEN bd IS NULL THEN 'unknown' ELSE (year(bd) // 10 * 10)::VARCHAR || 's' END AS segment,
+       COUNT(*)::BIGINT AS n_rows, AVG(ave_month_spend) AS mean_spend
+FROM joined GROUP BY segment
+"""
+
+
 def age_band_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shoppers row: birth date text, parsed date, age and age band."""
     shoppers = read_table(spark, data_dir, "shoppers").select("customer_id", "birth_date")

@@ -220,15 +220,18 @@ def active_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.withColumn("n_recipients", F.size("recipients").cast("int"))
 
 
+def new_listing_items(cards: DataFrame, details: DataFrame, previous: DataFrame) -> DataFrame:
+    """The eligible new cards, each with its ``line`` of the digest."""
+    joined = cards_with_details(new_cards(cards, previous), details).where(is_eligible())
+    return joined.withColumn("line", lf.new_listing_line(F.col("area"), F.col("age_text"), F.col("queue_rank"),
+                                                         F.col("rent"), F.col("size"), F.col("link")))
+
+
 def new_listing_outbox(runs: DataFrame, cards: DataFrame, details: DataFrame, previous: DataFrame,
                        subscribers: DataFrame) -> DataFrame:
     """One outbox message per completed run in ``runs``: the digest of its
     new cards, or the fallback message when nothing is new."""
-    fresh = new_cards(cards, previous)
-    joined = cards_with_details(fresh, details).where(is_eligible())
-    lines = joined.withColumn("line", lf.new_listing_line(F.col("area"), F.col("age_text"), F.col("queue_rank"),
-                                                          F.col("rent"), F.col("size"), F.col("link")))
-    bodies = _ordered_body(lines)
+    bodies = _ordered_body(new_listing_items(cards, details, previous))
     rec = active_recipients_from(runs, subscribers).select(
         "run_id", F.array_join("recipients", ", ").alias("recipients"))
     has_news = F.col("n_items") > 0
@@ -240,6 +243,32 @@ def new_listing_outbox(runs: DataFrame, cards: DataFrame, details: DataFrame, pr
             F.coalesce(F.col("recipients"), F.lit("")).alias("recipients"))
 
 
+def late_followups(runs: DataFrame, cards: DataFrame, details: DataFrame, index_pages: DataFrame, detail_pages: DataFrame,
+                   subscribers: DataFrame, hours: int) -> DataFrame:
+    """One message per completed run with the new listings that its digest
+    would have lacked when it was sent, ``hours`` after the run finished.
+
+    A listing was missing if the page with its card arrived later, or if the
+    run's latest detail page of it by then was not eligible or there was none.
+    Runs without a finish time have no late pages.
+    """
+    deadline = F.col("finished_at") + F.expr(f"INTERVAL {hours} HOURS")
+
+    def late(pages: DataFrame, key: str) -> DataFrame:
+        """Keys of the pages none of whose deliveries came in time."""
+        first = pages.groupBy(key, "run_id").agg(F.min("ingested_at").alias("arrived"))
+        return first.join(runs.select("run_id", "finished_at"), "run_id").where(F.col("arrived") > deadline).select(key)
+
+    items = new_listing_items(cards, details, snapshots(cards))
+    in_time = latest_detail_per_run(details.join(late(detail_pages, "fetch_id"), "fetch_id", "left_anti")) \
+        .where(is_eligible()).select("run_id", F.col("url").alias("link"), F.lit(True).alias("_known"))
+    missed = items.join(late(index_pages, "page_id").withColumn("_late", F.lit(True)), "page_id", "left") \
+        .join(in_time, ["run_id", "link"], "left").where(F.col("_late").isNotNull() | F.col("_known").isNull())
+    recipients = active_recipients_from(runs, subscribers)
+    return _ordered_body(missed).join(recipients, "run_id").select(
+        "run_id", "search_id", "n_items", "body", F.array_join("recipients", ", ").alias("recipients"))
+
+
 # ---------------------------------------------------------------- monitoring
 
 def duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:

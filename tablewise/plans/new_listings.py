@@ -107,6 +107,24 @@ def new_listing_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_new_listing_digest(spark, data_dir, new_output_dir(spark, "new_listing_state"))
 
 
+# A digest is sent this long after its run finished; later pages miss it.
+DIGEST_HOURS = 1
+
+
+def run_late_followups(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Job: write a follow-up message for each run whose digest missed new
+    listings because pages arrived late.  Digests already written stay as they
+    are."""
+    runs, cards, details = pl.load_listing_inputs(spark, data_dir)
+    pl.late_followups(runs, cards, details, read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "detail_pages"),
+                      read_table(spark, data_dir, "subscribers"), DIGEST_HOURS).write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
+def late_listing_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_late_followups(spark, data_dir, new_output_dir(spark, "late_listing_followup"))
+
+
 def search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved search: runs by status, distinct and eligible links, and
     outbox messages with and without news."""

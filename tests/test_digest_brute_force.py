@@ -192,3 +192,53 @@ def test_rejects_equal_plain_python(spark, data_root, folder):
     _runs, cards, details = listings.load_listing_inputs(spark, data_dir)
     got = {tuple(r) for r in listings.listing_rejects_from(cards, details).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_late_followups_equal_plain_python(spark, data_root, folder, tmp_path):
+    from tablewise.plans import new_listings
+    data_dir = os.path.join(data_root, folder)
+    runs = pq.read_table(os.path.join(data_dir, "crawl_runs.parquet")).to_pandas()
+    ok = runs[runs.status == "ok"].sort_values(["started_at", "run_id"])
+    pages = pq.read_table(os.path.join(data_dir, "index_pages.parquet")).to_pandas()
+    pages = pages.sort_values("ingested_at", kind="stable").drop_duplicates("page_id")
+    fetches = pq.read_table(os.path.join(data_dir, "detail_pages.parquet")).to_pandas()
+    fetches = fetches[(fetches.http_status == 200) & fetches.html.notna()]
+    fetches = fetches.sort_values("ingested_at", kind="stable").drop_duplicates("fetch_id")
+    subs = pq.read_table(os.path.join(data_dir, "subscribers.parquet")).to_pandas()
+    due = {run.run_id: None if run.finished_at is None or run.finished_at != run.finished_at else run.finished_at + dt.timedelta(hours=1)
+           for run in ok.itertuples()}
+
+    def late(page):
+        return due.get(page.run_id) is not None and page.ingested_at > due[page.run_id]
+
+    latest, latest_in_time = {}, {}
+    for f in fetches.sort_values(["fetched_at", "fetch_id"]).itertuples():
+        latest[(f.run_id, f.url)] = f.html
+        if not late(f):
+            latest_in_time[(f.run_id, f.url)] = f.html
+    by_run = {run_id: list(group.itertuples()) for run_id, group in pages.groupby("run_id")}
+
+    def eligible(page):
+        d = detail_of(page) if page is not None else {"reason": "none"}
+        return d if d["reason"] is None and d["max_age"] >= 25 else None
+
+    previous_links, want = {}, {}
+    for run in ok.itertuples():
+        cards = [(p, pos, area, BASE_URL + href) for p in by_run.get(run.run_id, []) for pos, area, href in cards_of(p.html)
+                 if area is not None and href is not None]
+        missed = []
+        for p, pos, area, link in cards:
+            d = None if link in previous_links.get(run.search_id, set()) else eligible(latest.get((run.run_id, link)))
+            if d and (late(p) or not eligible(latest_in_time.get((run.run_id, link)))):
+                missed.append(((d["rank"], d["age"], p.page_no, pos, p.page_id),
+                               f"{area}{d['age']} år, Köplats: {d['rank']}, {d['rent']}, {d['size']}\n{link}\n \n"))
+        previous_links[run.search_id] = {link for *_, link in cards}
+        if missed:
+            active = subs[(subs.search_id == run.search_id) & (subs.subscribed_at <= run.started_at)
+                          & (subs.unsubscribed_at.isna() | (subs.unsubscribed_at > run.started_at))]
+            want[run.run_id] = (run.search_id, len(missed), "".join(line for _, line in sorted(missed)),
+                                ", ".join(sorted({a.strip().lower() for a in active.address})))
+    found = new_listings.run_late_followups(spark, data_dir, str(tmp_path / "followups"))
+    assert {r.run_id: (r.search_id, r.n_items, r.body, r.recipients) for r in found.collect()} == want
+    assert want

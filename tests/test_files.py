@@ -62,3 +62,34 @@ def test_only_a_missing_path_counts_as_no_state(spark, tmp_path):
     (tmp_path / "batch=0" / "part.parquet").write_text("this is not a Parquet file")
     with pytest.raises(Exception):
         read_if_present(spark, f"{tmp_path}/batch=*").collect()
+
+
+def test_profile_from_exports_equals_profile_from_tables(spark, data_root, tmp_path):
+    """The exports' columns are in another order than the tables'."""
+    import pytest
+    from pyspark.sql import functions as F
+
+    from tablewise.plans import customers
+    from tablewise.sources.tables import read_table
+    odd = os.path.join(data_root, "odd")
+    paths = []
+    for name in ("shoppers", "month_spend", "bike_buyer"):
+        table = read_table(spark, odd, name)
+        paths.append(f"{tmp_path}/{name}")
+        files.write_csv(table.select(*reversed(table.columns)).repartition(3), paths[-1])
+    got = customers.build_profile_from_exports(spark, *paths, f"{tmp_path}/profile")
+    want = customers.customer_profile_build(spark, odd)
+    want = want.select(*[F.when(F.col(name).isin("", "NA", "NULL"), None).otherwise(F.col(name)).alias(name) if kind == "string"
+                         else name for name, kind in want.dtypes])
+    assert got.dtypes == want.dtypes
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    with pytest.raises(ValueError, match="ave_month_spend"):
+        customers.build_profile_from_exports(spark, paths[0], paths[2], paths[2], f"{tmp_path}/none")
+
+
+def test_csv_keeps_quotes_and_backslashes(spark):
+    # made-up text that other quoting rules would change
+    rows = [(1, 'a\\', 1), (2, '\\"', 2), (3, '"', 3), (4, 'x","y', 4), (5, "a\r\nb", 5), (6, "#x", 6)]
+    path = new_output_dir(spark, "csv-test")
+    files.write_csv(spark.createDataFrame(rows, SCHEMA), path)
+    assert sorted(tuple(r) for r in files.read_csv_with_markers(spark, path, SCHEMA).collect()) == rows

@@ -88,3 +88,11 @@ def test_map_column_applies_user_functions(spark):
     assert [r[0] for r in df.select(years).collect()] == [1966, None, 1950]
     lengths = map_column(F.col("v"), lambda s: s.str.len(), T.LongType(), vectorized=True)
     assert [r[0] for r in df.select(lengths).collect()] == [8, None, 10]
+
+
+def test_map_values_gives_every_value_as_it_is(spark):
+    from pyspark.sql import types as T
+
+    from tablewise.functions.mapping import map_values
+    kinds = map_values(F.col("v"), lambda v: None if v == 7 else f"{type(v).__name__} {v}", T.StringType())
+    assert [r[0] for r in _one_col(spark, [3, None, 7], "long").coalesce(1).select(kinds).collect()] == ["int 3", "NoneType None", None]
