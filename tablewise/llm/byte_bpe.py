@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tablewise.llm.corpus import read_corpus
-from tablewise.llm.texts import range_hashes, small_batches, text_buffer
+from tablewise.llm.texts import range_hashes, release_memory, small_batches, text_buffer
 from tablewise.shipping import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -195,7 +195,7 @@ class Codec:
         for name in ("encoder", "decoder"):
             if name in self.__dict__:
                 self.__dict__.pop(name).close()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     @cached_property
     def byte_tokens(self) -> np.ndarray:

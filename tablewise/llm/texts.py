@@ -6,20 +6,25 @@ Python step per word or byte.
 
 A word is a maximal run of bytes other than ASCII white space (space and
 0x09 to 0x0D).  Hashes are 64-bit polynomials of the bytes (or of the word
-hashes), finished by a bit mixer; equal content gives equal hashes in every
-task and every run.
+hashes), finished by a bit mixer.  Some regular patterns of 512 values or more
+have equal polynomials, so such long ranges are hashed by xxHash.  Equal content
+gives equal hashes in every task and every run.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
-BASE = 0x9E3779B97F4A7C17
-SECOND_BASE = 0xC2B2AE3D27D4EB4F
-BATCH_BYTES = 2_000_000
+# Both are 5 modulo 8, which keeps short regular patterns apart.
+BASE = 0x9E3779B97F4A7C15
+SECOND_BASE = 0xC2B2AE3D27D4EB4D
+LONG_RANGE = 512
+BATCH_BYTES = 1_000_000
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -28,11 +33,11 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i from 0 to at least ``n - 1``."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        size = max(n, 1 << 16)
-        table = np.full(size, base, dtype=np.uint64)
+        table = np.full(max(n, BATCH_BYTES * 5 // 4), base, dtype=np.uint64)
         table[0] = 1
         known = np.multiply.accumulate(table)
-        if size <= 4 * BATCH_BYTES:
+        # Longer tables, for single long texts, are not kept.
+        if len(known) <= BATCH_BYTES * 5 // 4:
             _powers[base] = known
     return known[:n]
 
@@ -51,18 +56,32 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers(base, len(values)), out=total[1:])
     inverse = powers(pow(base, -1, 1 << 64), len(values) + 1)
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    for at in np.flatnonzero(ends - starts >= LONG_RANGE).tolist():
+        hashes[at] = xxhash.xxh3_64_intdigest(values[starts[at]:ends[at]].tobytes(), base)
+    return hashes
+
+
+def release_memory() -> None:
+    """Give freed memory back to the machine.  Idle Python workers live on
+    beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def small_batches(batch: pa.RecordBatch, text: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``limit`` bytes of text; a
-    longer text is a part of its own."""
+    longer text is a part of its own.  What the parts took is given back after
+    the last one."""
     sizes = np.diff(text_buffer(batch.column(text))[1])
     part = (np.cumsum(sizes) - sizes) // limit
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for start, end in zip(edges[:-1], edges[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

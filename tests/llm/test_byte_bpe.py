@@ -55,6 +55,18 @@ def test_long_word_of_many_merges(codec, reference):
     assert np.frombuffer(codec.encode(pa.array([word]))[0], "<u4").tolist() == reference.encode_ordinary(word)
 
 
+@pytest.mark.parametrize("letters", ["ab", "ai", "zr"])
+def test_regular_words_stay_apart(codec, reference, letters):
+    """Two words of 1,024 letters that polynomials modulo a power of two cannot
+    tell apart, whatever their base."""
+    one, two = letters[0], letters[1]
+    while len(one) < 1024:
+        one, two = one + two, two + one
+    ids = codec.encode(pa.array([one, two]))
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [reference.encode_ordinary(word) for word in (one, two)]
+    assert codec.decode(ids) == [one.encode(), two.encode()]
+
+
 def test_empty_table(spark):
     assert byte_bpe.token_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
