@@ -3,9 +3,10 @@
 Two texts are linked if the Jaccard similarity of their sets of five-word
 runs is 0.8 or more.  Candidates come from a MinHash LSH forest: each tree
 orders the texts by a sequence of min-hashes of its own, and texts that share
-a prefix of it meet in a node.  The prefixes are short enough for at least
-99.9 % of the weakest links to meet, and more of the stronger ones.  Every
-candidate pair is then compared by its full sets.
+a prefix of it meet in a node.  The join starts with long prefixes, which few
+unlike texts share, and shortens them until the links found make up nearly all
+that there should be: a link of known similarity meets with a known chance.
+Every candidate pair is compared by its full sets.
 
 Equal texts count as one.  Texts that meet in nodes of more than eight texts,
 directly or through others, form a group.  All pairs of a group are compared,
@@ -30,15 +31,19 @@ from tablewise.shipping import ship_package
 
 SHINGLE = 5
 SIMILARITY = 0.8
-TREES, DEPTH = 32, 7
+TREES = 32
+# Prefixes of so many min-hashes are tried in turn.  Of the weakest links 99 %
+# meet in the longest, and all but 1 in 10,000 in the shortest.
+DEPTHS = (9, 8, 7, 6)
+RECALL = 0.9995
 SMALL_NODE = 8
 # A block of a group has about so many texts and shingles at most.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 2_000_000
 COLUMNS = 4_096
 
 _random = np.random.default_rng(11)
-_SCALE = _random.integers(0, 1 << 63, (DEPTH, TREES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFT = _random.integers(0, 1 << 63, (DEPTH, TREES), dtype=np.uint64)
+_SCALE = _random.integers(0, 1 << 63, (DEPTHS[0], TREES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFT = _random.integers(0, 1 << 63, (DEPTHS[0], TREES), dtype=np.uint64)
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +57,7 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The node of each tree that a text is in."""
+    """The nodes that a text is in: for each depth, one of every tree."""
     for batch in batches:
         for part in small_batches(batch, "text"):
             text, shingle = shingles(Words(part.column("text")))
@@ -60,10 +65,12 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             starts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
             prefix = np.tile(np.arange(1, TREES + 1, dtype=np.uint64), (len(starts), 1))
-            for scales, shifts in zip(_SCALE, _SHIFT):
+            nodes = {}
+            for depth, (scales, shifts) in enumerate(zip(_SCALE, _SHIFT), 1):
                 least = [np.minimum.reduceat(shingle * a + b, starts) for a, b in zip(scales, shifts)]
-                prefix = mix(prefix ^ mix(np.stack(least, axis=1)))
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(prefix.view(np.int64).ravel()), TREES).cast(pa.list_(pa.int64()))
+                nodes[depth] = prefix = mix(prefix ^ mix(np.stack(least, axis=1)))
+            nodes = np.concatenate([nodes[depth] for depth in DEPTHS], axis=1).view(np.int64)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(nodes.ravel()), nodes.shape[1]).cast(pa.list_(pa.int64()))
             yield pa.record_batch([*[pa.array(part.column(k).to_numpy()[text[starts]]) for k in KEYS], lists],
                                   names=[*KEYS, "prefixes"])
 
@@ -81,12 +88,12 @@ def _node() -> Column:
     return F.struct(*KEYS)
 
 
-def candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a`` < ``b`` that meet in small nodes, and the ``group`` of each
-    ``node`` that is in a large one.  Pairs within a group are left out."""
-    members = materialize(texts.select(*KEYS, "text").mapInArrow(
-        _prefixes, "rank long, text_key long, prefixes array<long>").dropDuplicates(KEYS)) \
-        .select(_node().alias("b"), F.explode("prefixes").alias("prefix"))
+def candidates(prefixes: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` that meet in small nodes of this depth, and the
+    ``group`` of each ``node`` that is in a large one.  Pairs within a group are
+    left out."""
+    nodes = F.slice("prefixes", DEPTHS.index(depth) * TREES + 1, TREES)
+    members = prefixes.select(_node().alias("b"), F.explode(nodes).alias("prefix"))
     nodes = members.groupBy("prefix").agg(F.count("*").alias("n"), F.min("b").alias("first")).where("n > 1")
     met = materialize(members.join(nodes, "prefix"))
     groups = materialize(components(met.where((F.col("n") > SMALL_NODE) & (F.col("first") < F.col("b")))
@@ -97,13 +104,28 @@ def candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(pairs.select("a", "b").distinct()), groups
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that are links, by their full sets of shingles."""
+def shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``shingles`` of each text whose keys are in ``nodes``."""
+    return materialize(attach(texts, materialize(nodes.distinct()), KEYS, "inner").select(*KEYS, "text").mapInArrow(
+        _sets, "rank long, text_key long, shingles array<long>").select(
+        _node().alias("node"), F.array_distinct("shingles").alias("shingles")).dropDuplicates(["node"]))
+
+
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with their ``similarity``, from their full sets of shingles."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
     common = F.size(F.array_intersect("one", "two"))
-    return pairs.join(one, "a").join(two, "b") \
-        .where(common / (F.size("one") + F.size("two") - common) >= SIMILARITY).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").select(
+        "a", "b", (common / (F.size("one") + F.size("two") - common)).alias("similarity"))
+
+
+def expected_recall(links: DataFrame, depth: int) -> float:
+    """The share of all links that prefixes of this depth find, judged by those
+    found: each stands for as many as are missed with its similarity."""
+    chance = 1 - F.pow(1 - F.pow("similarity", F.lit(depth)), F.lit(TREES))
+    found, likely = links.agg(F.count("*"), F.sum(1 / chance)).first()
+    return found / likely if found else 1.0
 
 
 def common_shingles(sets: list[np.ndarray], split: int) -> np.ndarray:
@@ -182,12 +204,20 @@ def linked_texts(texts: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFra
     """Links ``a``, ``b`` that connect each class of different texts, and the
     number of documents that each ``node`` is linked to.  ``sizes`` has the
     number ``n`` of documents with the text of each ``node``."""
-    pairs, groups = candidates(texts)
-    wanted = materialize(pairs.select("a.*").union(pairs.select("b.*")).union(groups.select("node.*")).distinct())
-    sets = materialize(attach(texts, wanted, KEYS, "inner").select(*KEYS, "text").mapInArrow(
-        _sets, "rank long, text_key long, shingles array<long>").select(
-        _node().alias("node"), F.array_distinct("shingles").alias("shingles")).dropDuplicates(["node"]))
-    links = materialize(verified(pairs, sets))
+    prefixes = materialize(texts.select(*KEYS, "text").mapInArrow(
+        _prefixes, "rank long, text_key long, prefixes array<long>").dropDuplicates(KEYS))
+    known = None
+    for depth in DEPTHS:
+        pairs, groups = candidates(prefixes, depth)
+        new = pairs if known is None else materialize(pairs.join(known, ["a", "b"], "left_anti"))
+        new = compared(new, shingle_sets(texts, new.select("a.*").union(new.select("b.*"))))
+        known = materialize(new if known is None else new.union(known))
+        links = known.where(F.col("similarity") >= SIMILARITY)
+        if expected_recall(links, depth) >= RECALL:
+            break
+    # Pairs whose texts have come into one group are counted there.
+    links = materialize(links.join(pairs, ["a", "b"], "left_semi").select("a", "b"))
+    sets = shingle_sets(texts, groups.select("node.*"))
     grouped = materialize(group_links(groups, sets, sizes))
     partners = links.select("a", "b").union(links.select("b", "a")).join(sizes.withColumnRenamed("node", "b"), "b") \
         .select(F.col("a").alias("node"), F.col("n").alias("partners")).union(grouped.select("b", "partners")) \

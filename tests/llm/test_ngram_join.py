@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tablewise.llm import ngram_join
 from tablewise.llm.components import components
@@ -99,6 +100,24 @@ def test_every_link_of_a_large_group_counts(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(label.tolist()))
 
 
+@pytest.mark.parametrize("edits, at_least, at_most", [(1, 1, 1), (5, 3, 4)])
+def test_prefixes_shorten_for_weak_links(spark, monkeypatch, edits, at_least, at_most):
+    """Pairs of made-up texts: one edited word leaves a similarity of 0.98, five
+    leave 0.82, where long prefixes miss some."""
+    depths, candidates = [], ngram_join.candidates
+    monkeypatch.setattr(ngram_join, "candidates", lambda prefixes, depth: depths.append(depth) or candidates(prefixes, depth))
+    rows = []
+    for i in range(300):
+        words = [f"w{i}-{k}" for k in range(250)]
+        rows.append((2 * i, " ".join(words)))
+        for edit in range(edits):
+            words[20 + 40 * edit] = "edit"
+        rows.append((2 * i + 1, " ".join(words)))
+    found = ngram_join.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert at_least <= len(depths) <= at_most and depths == list(ngram_join.DEPTHS[:len(depths)])
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i in range(600)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicate_classes(docs).count() == 0
