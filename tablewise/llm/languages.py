@@ -107,9 +107,14 @@ def train(labelled: DataFrame) -> Model | None:
     """
     ship_package(labelled.sparkSession)
     count = labelled.select("lang").distinct().count()
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    most = 1 + SAMPLE_TEXTS // max(count, 1)
     draws = labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("lang", F.xxhash64("text").alias("draw"))
-    chosen = draws.distinct().withColumn("turn", turn).where(F.col("turn") <= 1 + SAMPLE_TEXTS // max(count, 1)).drop("turn")
+    # The first of a language are among the first of its parts.
+    chosen = draws.distinct().withColumn("part", F.pmod("draw", F.lit(64)))
+    for group in (["lang", "part"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= most)
+    chosen = chosen.select("lang", "draw")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -148,10 +148,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
 
 def take_copies(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, each as often as it takes it."""
-    mixed = mix_sources(with_sizes(docs))
-    return mixed.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))) \
-        .select(*docs.columns)
+    """The documents that the mix takes, each as often as it takes it, with
+    all their columns, whatever their names."""
+    own = docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text")
+    mixed = mix_sources(with_sizes(own).drop("text"))
+    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))) \
+        .select("doc.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,7 +153,10 @@ def read_archives(packages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(records, schema=_SCHEMA)
 
     places = packages.mapInArrow(locate, "path string, start long, lengths array<long>")
-    return places.repartition("path", "start").mapInArrow(read, RECORDS)
+    # A stated number keeps Spark from merging the tasks: their rows are small,
+    # what they read is not.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, "path", "start").mapInArrow(read, RECORDS)
 
 
 _SCHEMA = pa.schema([

@@ -25,3 +25,21 @@ def test_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, ""))
     assert docs.count() == 0
+
+
+def test_odd_rows_and_clashing_names(spark):
+    """Made-up documents with nulls in every column, repeated rows, equal texts
+    and extra columns named like those that the stages use themselves."""
+    words = [f"word{i % 97} of{i % 31}" for i in range(60)]
+    rows = [(i, " ".join(words[i:] + [f"end{i}"]), None if i % 5 == 0 else "en", None if i % 7 == 0 else f"s{i % 2}", 3) for i in range(30)]
+    rows += [(None, "a text without an id, " * 12, "en", "s0", None), (50, None, None, None, None), (51, "", "en", "s1", 0), rows[3], rows[3],
+             (52, rows[4][1], "de", "s1", 9)]
+    extra = ["size", "copies", "piece", "doc", "rank", "text_key", "copy", "turn", "label", "node", "_rows", "kept", "id"]
+    docs = spark.createDataFrame([(*row, *range(len(extra))) for row in rows],
+                                 ", ".join(["doc_id long, text string, lang string, source string, n_chars long", *[f"{c} int" for c in extra]]))
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, ""))
+        if name != "token ids":
+            assert docs.columns == columns, name
+            assert {tuple(row[c] for c in extra) for row in docs.collect()} <= {tuple(range(len(extra)))}, name
