@@ -33,8 +33,8 @@ from tablewise.shipping import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 1_000_000
-WORDS_PER_QUERY = 20_000
+KEPT_WORDS = 500_000
+WORDS_PER_QUERY = 10_000
 LONG_WORD = 64
 
 # First bytes of the white-space characters outside ASCII, and of others.

@@ -63,8 +63,9 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
 
 
 def release_memory() -> None:
-    """Give freed memory back to the machine.  Idle Python workers live on
+    """Give back what only a running task needs.  Idle Python workers live on
     beside those of later stages."""
+    _powers.clear()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
