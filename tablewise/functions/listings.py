@@ -15,6 +15,7 @@ AGE_MARKER = "Högsta tillåtna ålder: "
 AGE_WIDTH = 2
 # Units that end the rent and size fields, and how many characters before
 # each unit belong to the field.
+RENT_LABEL, SIZE_LABEL = "Hyra", "Yta"
 RENT_UNIT, RENT_WIDTH = "kr/mån", 5
 SIZE_UNIT, SIZE_WIDTH = "kvm", 3
 # Queue dates: the 32 characters from the first '2' in the statistics box.
@@ -73,6 +74,15 @@ def first_hit_position(tokens: Column, cutoff: str = QUEUE_CUTOFF) -> Column:
     return F.array_position(flags, True)
 
 
+def number_between(text: Column, label: str, unit: str) -> Column:
+    """The whole number between the first ``label`` and the next ``unit``; NULL
+    if one is missing or anything but digits and white space around them stands
+    there."""
+    rest = F.when(F.locate(label, text) > 0, F.substr(text, F.locate(label, text) + len(label)))
+    value = F.when(F.locate(unit, rest) > 0, F.left(rest, F.locate(unit, rest) - 1))
+    return F.regexp_extract(value, r"(?U)^\s*([0-9]+)\s*$", 1).try_cast("long")
+
+
 def detail_fields(article: Column, inner: Column, box: Column) -> dict[str, Column]:
     """All listing fields of a detail page and the first failing check.
 

@@ -3,7 +3,8 @@
 Pages are parsed once each inside ``mapInPandas`` (Arrow batches, one
 Python worker per task) with the standard library's ``html.parser``, read as
 a browser would: comments, scripts and styles hold no elements or text,
-entities are decoded, void and unclosed tags are allowed.  The Python side
+markup inside text-only elements (a title, a text field) is text, entities are
+decoded, void and unclosed tags are allowed.  The Python side
 only locates elements and returns their raw text and attributes; every
 rule applied to that text (markers, units, dates, ranks) is a native Spark
 expression in ``tablewise.functions.listings``.
@@ -11,14 +12,19 @@ expression in ``tablewise.functions.listings``.
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset(("script", "style", "template"))
+# Elements whose content is text up to their end tag; entities count in some.
+_TEXT_ONLY = ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
+_WITH_ENTITIES = frozenset(("title", "textarea"))
 # Start tags that implicitly close an open element of the same kind
 # (HTML's optional end tags), with the tags that bound the search.
 _SELF_CLOSING_PEERS = {
@@ -37,6 +43,8 @@ class ElementIndex(HTMLParser):
     """A flat index of a page's elements: tag, attributes, the span of text
     chunks each contains and the span of elements nested inside it."""
 
+    CDATA_CONTENT_ELEMENTS = _TEXT_ONLY
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags: list[str] = []
@@ -82,6 +90,8 @@ class ElementIndex(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         # HTML elements stay open after ``<div/>``.
         self.handle_starttag(tag, attrs)
+        if tag in _TEXT_ONLY:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if self._raw_depth:
@@ -94,7 +104,7 @@ class ElementIndex(HTMLParser):
 
     def handle_data(self, data):
         if not self._raw_depth:
-            self.chunks.append(data)
+            self.chunks.append(unescape(data) if self.cdata_elem in _WITH_ENTITIES else data)
 
     # -- helpers
     def _close_element(self, idx):
@@ -194,10 +204,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- detail pages
 
-DETAIL_TEXT_SCHEMA = T.StructType([
-    T.StructField("fetch_id", T.LongType()), T.StructField("article", T.StringType()),
-    T.StructField("inner", T.StringType()), T.StructField("box", T.StringType()),
-])
+DETAIL_TEXTS = ["article", "inner", "box"]
 
 BOX_ID = "statistik-box"
 BOX_CLASS = "box secondary"
@@ -220,15 +227,16 @@ def detail_texts(html: str) -> tuple:
             page.text(box) if box is not None else None)
 
 
-def _detail_batches(batches):
-    for pdf in batches:
-        texts = [detail_texts(h) for h in pdf["html"]]
-        yield pd.DataFrame({
-            "fetch_id": pdf["fetch_id"],
-            "article": [t[0] for t in texts], "inner": [t[1] for t in texts], "box": [t[2] for t in texts],
-        })
-
-
 def extract_detail_texts(pages: DataFrame) -> DataFrame:
-    """(fetch_id, article, inner, box) for each detail page row."""
-    return spread(pages.select("fetch_id", "html")).mapInPandas(_detail_batches, DETAIL_TEXT_SCHEMA)
+    """``article``, ``inner`` and ``box`` of each detail page, beside all columns
+    of ``pages`` but ``html``.  Each page is read and parsed once."""
+    kept = [field for field in pages.schema if field.name != "html"]
+
+    def read(batches):
+        for batch in batches:
+            texts = [detail_texts(page) for page in batch.column("html").to_pylist()]
+            yield pa.record_batch([*[batch.column(field.name) for field in kept],
+                                   *[pa.array([text[i] for text in texts], pa.string()) for i in range(len(DETAIL_TEXTS))]],
+                                  names=[*[field.name for field in kept], *DETAIL_TEXTS])
+
+    return spread(pages).mapInArrow(read, T.StructType([*kept, *[T.StructField(name, T.StringType()) for name in DETAIL_TEXTS]]))

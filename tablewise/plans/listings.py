@@ -23,6 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from tablewise.functions import listings as lf
 from tablewise.operators.html import extract_cards, extract_detail_texts
 from tablewise.operators.ordering import previous_in_order
+from tablewise.operators.summaries import medians_wide
 from tablewise.session import materialize, new_output_dir
 from tablewise.shipping import ship_package
 from tablewise.sources.tables import read_table
@@ -50,12 +51,10 @@ def details_from_pages(detail_pages: DataFrame) -> DataFrame:
     """Listing fields of every distinct status-200 fetch with a stored page."""
     ship_package(detail_pages.sparkSession)
     ok = detail_pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    texts = extract_detail_texts(ok)
-    meta = ok.select("fetch_id", "run_id", "url", "fetched_at")
+    meta = ["fetch_id", "run_id", "url", "fetched_at"]
     fields = lf.detail_fields(F.col("article"), F.col("inner"), F.col("box"))
-    extracted = texts.select("fetch_id", *[c.alias(n) for n, c in fields.items()]) \
-        .dropDuplicates(["fetch_id"])
-    return materialize(meta.dropDuplicates(["fetch_id"]).join(extracted, on="fetch_id", how="inner"))
+    return materialize(extract_detail_texts(ok.select(*meta, "html"))
+                       .select(*meta, *[c.alias(n) for n, c in fields.items()]).dropDuplicates(["fetch_id"]))
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,6 +357,31 @@ def area_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("_eligible"), F.col("link"))).alias("n_eligible_links"))
 
 
+def area_rents(cards: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Rent level per area from the latest stored page of each listing shown
+    there.  A listing shown under two areas counts in both; rents and sizes are
+    whole numbers of any width, and other entries count as missing."""
+    shown = cards.select(area_key(F.col("area")).alias("area_key"), "link").distinct()
+    stored = detail_pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
+    facts = extract_detail_texts(stored.select("fetch_id", "url", "fetched_at", "html")).select(
+        "fetch_id", "url", "fetched_at", lf.number_between(F.col("inner"), lf.RENT_LABEL, lf.RENT_UNIT).alias("rent"),
+        lf.number_between(F.col("inner"), lf.SIZE_LABEL, lf.SIZE_UNIT).alias("size"))
+    latest = latest_per_key(facts, ["url"], ["fetched_at", "fetch_id"]).select(F.col("url").alias("link"), "rent", "size")
+    listings = materialize(shown.join(latest, "link", "left").withColumn(
+        "per_sqm", F.when(F.col("size") > 0, F.col("rent") / F.col("size"))))
+    counts = listings.groupBy("area_key").agg(F.count("*").alias("n_listings"), F.count("rent").alias("n_priced"))
+    medians = medians_wide(listings, ["area_key"], {"rent": "median_rent", "size": "median_size", "per_sqm": "median_rent_per_sqm"})
+    return counts.join(medians, "area_key", "left").select(
+        "area_key", "n_listings", "n_priced", "median_rent", "median_size", "median_rent_per_sqm")
+
+
+def area_rent_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical rent, size and rent per square metre of the listings of each area."""
+    runs = ok_runs(read_table(spark, data_dir, "crawl_runs"))
+    cards = run_cards(cards_from_pages(read_table(spark, data_dir, "index_pages")), runs)
+    return area_rents(cards, read_table(spark, data_dir, "detail_pages"))
+
+
 def area_key(area: F.Column) -> F.Column:
     """Area name with surrounding white space removed and NFC-normalized, so
     decomposed and composed spellings group together; case is kept."""

@@ -242,3 +242,49 @@ def test_late_followups_equal_plain_python(spark, data_root, folder, tmp_path):
     found = new_listings.run_late_followups(spark, data_dir, str(tmp_path / "followups"))
     assert {r.run_id: (r.search_id, r.n_items, r.body, r.recipients) for r in found.collect()} == want
     assert want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_area_rents_equal_plain_python(spark, data_root, folder):
+    import statistics
+    import unicodedata
+    data_dir = os.path.join(data_root, folder)
+    runs = pq.read_table(os.path.join(data_dir, "crawl_runs.parquet")).to_pandas()
+    ok_ids = set(runs[runs.status == "ok"].run_id)
+    pages = pq.read_table(os.path.join(data_dir, "index_pages.parquet")).to_pandas()
+    fetches = pq.read_table(os.path.join(data_dir, "detail_pages.parquet")).to_pandas()
+    fetches = fetches[(fetches.http_status == 200) & fetches.html.notna()].sort_values(["fetched_at", "fetch_id"])
+    latest = dict(zip(fetches.url, fetches.html))
+
+    def number(text, label, unit):
+        found = re.search(f"{label}(.*?){unit}", text, re.S)
+        value = found.group(1).strip() if found else ""
+        return int(value) if re.fullmatch("[0-9]+", value) else None
+
+    shown = {(unicodedata.normalize("NFC", area.strip()), BASE_URL + href)
+             for p in pages[pages.run_id.isin(ok_ids)].itertuples() for _, area, href in cards_of(p.html)
+             if area is not None and href is not None}
+    areas = {}
+    for area, link in shown:
+        facts = FACTS.search(HIDDEN.sub("", latest.get(link, "")))
+        inner = text_of(facts.group(1)) if facts else ""
+        rent, size = number(inner, "Hyra", "kr/mån"), number(inner, "Yta", "kvm")
+        areas.setdefault(area, []).append((rent, size, rent / size if rent is not None and size else None))
+
+    def median(values):
+        values = [v for v in values if v is not None]
+        return statistics.median(values) if values else None
+
+    want = {area: (len(rows), sum(r[0] is not None for r in rows), *map(median, zip(*rows))) for area, rows in areas.items()}
+    got = {r.area_key: tuple(r)[1:] for r in listings.area_rent_report(spark, data_dir).collect()}
+    assert got.keys() == want.keys()
+    for area, row in want.items():
+        assert got[area] == pytest.approx(row), area
+
+
+def test_details_read_their_pages_once(spark, data_root):
+    """The plan behind the extracted details scans the page store a single time."""
+    from tablewise.operators.html import extract_detail_texts
+    pages = spark.read.parquet(os.path.join(data_root, "odd", "detail_pages.parquet")).select("fetch_id", "url", "html")
+    plan = extract_detail_texts(pages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

@@ -96,3 +96,10 @@ def test_map_values_gives_every_value_as_it_is(spark):
     from tablewise.functions.mapping import map_values
     kinds = map_values(F.col("v"), lambda v: None if v == 7 else f"{type(v).__name__} {v}", T.StringType())
     assert [r[0] for r in _one_col(spark, [3, None, 7], "long").coalesce(1).select(kinds).collect()] == ["int 3", "NoneType None", None]
+
+
+def test_number_between_label_and_unit(spark):
+    texts = ["Hyra 10500 kr/mån", "kr/mån Hyra\n 0 kr/mån 7 kr/mån", "Hyra 4 500 kr/mån", "Hyra\u00a0900\u00a0kr/mån", "Hyra kr/mån", "900 kr/mån",
+             "Hyra 900", None]
+    got = _one_col(spark, texts).coalesce(1).select(lf.number_between(F.col("v"), "Hyra", "kr/mån")).collect()
+    assert [r[0] for r in got] == [10500, 0, None, 900, None, None, None, None]

@@ -234,3 +234,14 @@ def test_malformed_markup_is_read_as_browsers_do():
     closed = index('<p>one<div><b>two</b></p><i>three</i></div>')
     assert closed.last_inside[closed.tags.index("div")] == closed.tags.index("i")
     assert index("<template><script>x</script><div></div></template><p>").tags == ["template", "p"]
+
+
+def test_markup_in_text_only_elements_is_text():
+    """Made-up pages with a card inside each element that holds only text."""
+    card = '<div class="m-apartment-card"><a href="/a/">a</a><div class="m-apartment-card__area">A &amp; B</div></div>'
+    for tag in ("title", "textarea", "iframe", "xmp", "noembed", "noframes", "script", "style"):
+        for start in (f"<{tag}>", f"<{tag.upper()} x='1'>", f"<{tag}/>"):
+            page = f"<body>{start}{card}</{tag}>{card}</body>"
+            assert html.cards_of(page) == [(1, "A & B", "/a/")], start
+    page = html.index_page("<div><textarea>1 &lt; 2 <b>x</b></textarea><xmp>&lt;<i></xmp><script>no</script></div>")
+    assert page.text(page.find("div")) == "1 < 2 <b>x</b>&lt;<i>" and page.find("b") is None
