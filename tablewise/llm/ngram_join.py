@@ -32,9 +32,9 @@ from tablewise.shipping import ship_package
 SHINGLE = 5
 SIMILARITY = 0.8
 TREES = 32
-# Prefixes of so many min-hashes are tried in turn.  Of the weakest links 99 %
+# Prefixes of so many min-hashes are tried in turn.  Of the weakest links 99.7 %
 # meet in the longest, and all but 1 in 10,000 in the shortest.
-DEPTHS = (9, 8, 7, 6)
+DEPTHS = (8, 7, 6)
 RECALL = 0.9995
 SMALL_NODE = 8
 # A block of a group has about so many texts and shingles at most.

@@ -100,7 +100,7 @@ def test_every_link_of_a_large_group_counts(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(label.tolist()))
 
 
-@pytest.mark.parametrize("edits, at_least, at_most", [(1, 1, 1), (5, 3, 4)])
+@pytest.mark.parametrize("edits, at_least, at_most", [(1, 1, 1), (5, 2, 3)])
 def test_prefixes_shorten_for_weak_links(spark, monkeypatch, edits, at_least, at_most):
     """Pairs of made-up texts: one edited word leaves a similarity of 0.98, five
     leave 0.82, where long prefixes miss some."""
