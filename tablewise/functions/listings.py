@@ -65,13 +65,10 @@ def parse_queue_date(token: Column) -> Column:
     return F.when(token.rlike(_DATE_SHAPE), F.try_to_date(token, "yyyy-M-d"))
 
 
-def first_hit_position(tokens: Column, cutoff: str = QUEUE_CUTOFF) -> Column:
-    """1-based position of the first token that is not a valid date or is a
-    date on or after ``cutoff``; 0 when there is none."""
-    cut = F.to_date(F.lit(cutoff))
-    flags = F.transform(tokens, lambda t: F.coalesce(
-        F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t, "yyyy-M-d") >= cut), F.lit(True)))
-    return F.array_position(flags, True)
+def first_hit_position(dates: Column, cutoff: Column) -> Column:
+    """1-based position of the first date that is missing (the token was no
+    valid date) or not before ``cutoff``; 0 when there is none."""
+    return F.array_position(F.transform(dates, lambda d: F.coalesce(d >= cutoff, F.lit(True))), True)
 
 
 def number_between(text: Column, label: str, unit: str) -> Column:
@@ -94,7 +91,7 @@ def detail_fields(article: Column, inner: Column, box: Column) -> dict[str, Colu
     rent = text_with_unit(inner, RENT_UNIT, RENT_WIDTH)
     size = text_with_unit(inner, SIZE_UNIT, SIZE_WIDTH)
     tokens = queue_tokens(box)
-    hit = first_hit_position(tokens)
+    hit = first_hit_position(F.transform(tokens, parse_queue_date), F.to_date(F.lit(QUEUE_CUTOFF)))
     hit_token = F.when(hit > 0, F.element_at(tokens, hit.cast("int")))
     bad_date = (hit > 0) & parse_queue_date(hit_token).isNull()
     rank = F.when(hit > 0, hit).otherwise(F.lit(QUEUE_NO_HIT)).cast("int")

@@ -16,12 +16,14 @@ value, is the same, and the reported coefficient of a left-out level is 0.
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.features import FeatureSpec
+from tablewise.session import materialize
 
 
 def fit_logistic(train: DataFrame, spec: FeatureSpec, label: str, c: float = 1.0,
@@ -121,3 +123,20 @@ def fit_boosted_trees(train: DataFrame, features: str, label: str, rounds: int =
     # Few values per split and small steps keep single rows from deciding.
     return GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=depth, stepSize=0.1,
                          minInstancesPerNode=20, subsamplingRate=0.8, featureSubsetStrategy="onethird", seed=seed).fit(data)
+
+
+def fit_clusters(train: DataFrame, spec: FeatureSpec, clusters: int, seed: int, starts: int = 5) -> KMeansModel:
+    """K-means on ``spec``'s features, none of which may be missing.  Of several
+    starts, the one whose rows lie closest to their centres wins."""
+    data = materialize(train.select(spec.vector().alias("features")))
+    estimator = KMeans(k=clusters, maxIter=100, tol=1e-6)
+    return min((estimator.fit(data, {estimator.seed: seed + start}) for start in range(starts)),
+               key=lambda model: model.summary.trainingCost)
+
+
+def nearest_cluster(df: DataFrame, spec: FeatureSpec, model: KMeansModel, out_col: str) -> DataFrame:
+    """Add the number of the nearest centre, from 1; NULL if a feature is missing."""
+    known = ~spec.missing()
+    features = F.when(known, spec.array()).otherwise(F.array_repeat(F.lit(0.0), spec.width))
+    placed = model.setFeaturesCol("_features").setPredictionCol("_nearest").transform(df.withColumn("_features", array_to_vector(features)))
+    return placed.withColumn(out_col, F.when(known, F.col("_nearest") + 1)).drop("_features", "_nearest")

@@ -108,7 +108,7 @@ def is_eligible() -> F.Column:
             & (F.col("max_age") >= lf.MIN_MAX_AGE))
 
 
-def _ordered_body(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def ordered_body(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Concatenate each run's lines in queue-rank, age-text, page and card
     order.  A run's digest is one message, so its lines are gathered into
     one value by design."""
@@ -138,7 +138,7 @@ def listing_digest_from(runs: DataFrame, cards: DataFrame, details: DataFrame) -
     joined = cards_with_details(cards, details).where(is_eligible())
     lines = joined.withColumn("line", lf.digest_line(F.col("area"), F.col("age_text"), F.col("queue_rank"),
                                                      F.col("rent"), F.col("size"), F.col("link")))
-    bodies = _ordered_body(lines)
+    bodies = ordered_body(lines)
     return runs.select("run_id", "search_id").join(bodies, on="run_id", how="left").select(
         "run_id", "search_id", F.coalesce(F.col("n_items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce(F.col("body"), F.lit("")).alias("body"))
@@ -157,12 +157,16 @@ def listing_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_listing_digest(spark, data_dir, new_output_dir(spark, "listing_digest"))
 
 
+def reject_reason() -> F.Column:
+    """Why a card beside its detail misses the digest; NULL if it is eligible."""
+    return (F.when(F.col("fetch_id").isNull(), F.lit("no_detail"))
+            .when(F.col("reason").isNotNull(), F.col("reason"))
+            .when(F.col("max_age") < lf.MIN_MAX_AGE, F.lit("ineligible")))
+
+
 def listing_rejects_from(cards: DataFrame, details: DataFrame) -> DataFrame:
     joined = cards_with_details(cards, details)
-    reason = (F.when(F.col("fetch_id").isNull(), F.lit("no_detail"))
-              .when(F.col("reason").isNotNull(), F.col("reason"))
-              .when(F.col("max_age") < lf.MIN_MAX_AGE, F.lit("ineligible")))
-    return joined.withColumn("reject", reason).where(F.col("reject").isNotNull()).select(
+    return joined.withColumn("reject", reject_reason()).where(F.col("reject").isNotNull()).select(
         "run_id", "page_no", "card_pos", "link", F.col("reject").alias("reason"))
 
 
@@ -198,15 +202,19 @@ def new_links_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return fresh.groupBy("run_id", "search_id", "link").agg(F.count(F.lit(1)).alias("n_cards"))
 
 
+def is_subscribed() -> F.Column:
+    """Whether a subscription is active when the run beside it starts."""
+    return (F.col("subscribed_at") <= F.col("started_at")) \
+        & (F.col("unsubscribed_at").isNull() | (F.col("unsubscribed_at") > F.col("started_at")))
+
+
 def active_recipients_from(runs: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Per completed run: trimmed, lower-cased, distinct, sorted addresses of
     the search's subscriptions active when the run started."""
     subs = subscribers.select("search_id", F.lower(F.trim("address")).alias("address"),
                               "subscribed_at", "unsubscribed_at")
     r = runs.select("run_id", "search_id", "started_at")
-    active = r.join(subs, on="search_id", how="inner").where(
-        (F.col("subscribed_at") <= F.col("started_at"))
-        & (F.col("unsubscribed_at").isNull() | (F.col("unsubscribed_at") > F.col("started_at"))))
+    active = r.join(subs, on="search_id", how="inner").where(is_subscribed())
     lists = active.groupBy("run_id").agg(F.array_sort(F.collect_set("address")).alias("recipients"))
     return r.join(lists, on="run_id", how="left").select(
         "run_id", "search_id",
@@ -219,18 +227,21 @@ def active_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.withColumn("n_recipients", F.size("recipients").cast("int"))
 
 
+def news_line() -> F.Column:
+    """The line of a card beside its detail in a digest of new listings."""
+    return lf.new_listing_line(F.col("area"), F.col("age_text"), F.col("queue_rank"), F.col("rent"), F.col("size"), F.col("link"))
+
+
 def new_listing_items(cards: DataFrame, details: DataFrame, previous: DataFrame) -> DataFrame:
     """The eligible new cards, each with its ``line`` of the digest."""
-    joined = cards_with_details(new_cards(cards, previous), details).where(is_eligible())
-    return joined.withColumn("line", lf.new_listing_line(F.col("area"), F.col("age_text"), F.col("queue_rank"),
-                                                         F.col("rent"), F.col("size"), F.col("link")))
+    return cards_with_details(new_cards(cards, previous), details).where(is_eligible()).withColumn("line", news_line())
 
 
 def new_listing_outbox(runs: DataFrame, cards: DataFrame, details: DataFrame, previous: DataFrame,
                        subscribers: DataFrame) -> DataFrame:
     """One outbox message per completed run in ``runs``: the digest of its
     new cards, or the fallback message when nothing is new."""
-    bodies = _ordered_body(new_listing_items(cards, details, previous))
+    bodies = ordered_body(new_listing_items(cards, details, previous))
     rec = active_recipients_from(runs, subscribers).select(
         "run_id", F.array_join("recipients", ", ").alias("recipients"))
     has_news = F.col("n_items") > 0
@@ -264,7 +275,7 @@ def late_followups(runs: DataFrame, cards: DataFrame, details: DataFrame, index_
     missed = items.join(late(index_pages, "page_id").withColumn("_late", F.lit(True)), "page_id", "left") \
         .join(in_time, ["run_id", "link"], "left").where(F.col("_late").isNotNull() | F.col("_known").isNull())
     recipients = active_recipients_from(runs, subscribers)
-    return _ordered_body(missed).join(recipients, "run_id").select(
+    return ordered_body(missed).join(recipients, "run_id").select(
         "run_id", "search_id", "n_items", "body", F.array_join("recipients", ", ").alias("recipients"))
 
 

@@ -156,9 +156,7 @@ def digest_volume_per_subscriber(outbox: DataFrame, runs: DataFrame, subscribers
     sent = outbox.join(runs.select("run_id", "started_at"), on="run_id", how="inner")
     subs = subscribers.select("subscriber_id", "search_id", F.lower(F.trim("address")).alias("address"),
                               "subscribed_at", "unsubscribed_at")
-    received = subs.join(sent, on="search_id", how="inner").where(
-        (F.col("subscribed_at") <= F.col("started_at"))
-        & (F.col("unsubscribed_at").isNull() | (F.col("unsubscribed_at") > F.col("started_at"))))
+    received = subs.join(sent, on="search_id", how="inner").where(pl.is_subscribed())
     counts = received.groupBy("subscriber_id").agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("n_items") > 0).alias("n_news_messages"),
         F.count_if(F.col("n_items") == 0).alias("n_fallback_messages"), F.sum("n_items").alias("n_items"))

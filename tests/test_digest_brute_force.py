@@ -43,7 +43,7 @@ def cards_of(page):
     return out
 
 
-def detail_of(page):
+def detail_of(page, cutoff=CUTOFF):
     page = HIDDEN.sub("", page)
     text = text_of(page)
     i = text.find(AGE_MARKER)
@@ -72,7 +72,7 @@ def detail_of(page):
     rank = 4
     for pos, token in enumerate(btext[b:b + 32].split(), start=1):
         try:
-            if dt.datetime.strptime(token, "%Y-%m-%d") >= CUTOFF:
+            if dt.datetime.strptime(token, "%Y-%m-%d") >= cutoff:
                 rank = pos
                 break
         except ValueError:
