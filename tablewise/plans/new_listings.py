@@ -69,8 +69,11 @@ def process_runs(spark: SparkSession, runs: DataFrame, index_pages: DataFrame, d
         snaps = pl.snapshots(cards)
         snaps.write.mode("overwrite").parquet(f"{state_dir}/snapshots/batch={batch}")
         needed = pending_runs.where(F.col("prev_run_id").isNotNull()).select(F.col("prev_run_id").alias("run_id"))
-        earlier = read_state_table(spark, state_dir, "snapshots", commits, snaps.schema) \
-            .join(needed, on="run_id", how="left_semi")
+        # Most predecessors are in the latest batches: only their numbers, one
+        # per past batch at most, come to the driver to choose the folders.
+        known = commits.join(needed, on="run_id", how="left_semi")
+        batches = [row.batch for row in known.select("batch").distinct().collect()]
+        earlier = read_state_table(spark, state_dir, "snapshots", known, snaps.schema, batches)
         previous = earlier.unionByName(
             spark.read.parquet(f"{state_dir}/snapshots/batch={batch}").select(*snaps.columns))
         # A predecessor that no batch has committed is read from its pages.

@@ -38,11 +38,14 @@ def read_committed(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_state_table(spark: SparkSession, state_dir: str, name: str, commits: DataFrame,
-                     schema) -> DataFrame:
+                     schema, batches: list[int] | None = None) -> DataFrame:
     """Rows of ``name`` written by committed (batch, run) pairs; an empty
-    table with ``schema`` when nothing is committed."""
+    table with ``schema`` when nothing is committed.  With ``batches``, only
+    their folders are read."""
     df = read_if_present(spark, f"{state_dir}/{name}/batch=*", f"{state_dir}/{name}")
     if df is None:
         return spark.createDataFrame([], schema)
     df = df.withColumn("batch", df["batch"].cast("int"))
+    if batches is not None:
+        df = df.where(df["batch"].isin(batches))
     return df.join(commits, on=["run_id", "batch"], how="left_semi").drop("batch")

@@ -85,3 +85,25 @@ def test_one_named_run_on_fresh_state_equals_the_full_job(spark, small_dir):
     assert expected
     named = run_new_listing_digest(spark, small_dir, new_output_dir(spark, "named"), run_id=1000000060).collect()
     assert named == expected
+
+
+def test_only_the_folders_of_wanted_batches_are_read(spark, tmp_path):
+    from tablewise.sources.state import read_committed, read_state_table
+    for batch in range(3):
+        runs = spark.range(batch * 10, batch * 10 + 2).withColumnRenamed("id", "run_id")
+        runs.write.parquet(f"{tmp_path}/commits/batch={batch}")
+        runs.withColumn("link", F.lit("x")).write.parquet(f"{tmp_path}/snapshots/batch={batch}")
+    rows = read_state_table(spark, str(tmp_path), "snapshots", read_committed(spark, str(tmp_path)), "run_id long, link string", [1])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "FileScan" in line and "link" in line][0].split("PartitionFilters: [")[1]
+    assert filters.split("]")[0].count("batch") and "= 1" in filters.split("]")[0]
+    assert sorted(r.run_id for r in rows.collect()) == [10, 11]
+
+
+def test_runs_in_several_batches_equal_one_batch(spark, small_dir, tmp_path):
+    from tablewise.plans.new_listings import run_new_listing_digest
+    runs = [r.run_id for r in spark.read.parquet(f"{small_dir}/crawl_runs.parquet").where("status = 'ok'").orderBy("started_at").limit(2).collect()]
+    for run_id in runs:
+        run_new_listing_digest(spark, small_dir, f"{tmp_path}/stepwise", run_id=run_id)
+    stepwise = run_new_listing_digest(spark, small_dir, f"{tmp_path}/stepwise")
+    assert sorted(stepwise.collect()) == sorted(run_new_listing_digest(spark, small_dir, f"{tmp_path}/once").collect())
