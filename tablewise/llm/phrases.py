@@ -154,7 +154,10 @@ def _count_slice(part: _Slice, langs: pa.Array, scan: int, shards: int, reached:
         if length < LONGEST:
             hashes = _longer(hashes[codes[first]], single[last[places]])
             ready, codes = np.full(len(start), NEVER, dtype=np.uint8), np.zeros(len(start), dtype=np.int64)
-            ready[at], codes[at] = reached[(hashes % np.uint64(len(reached))).astype(np.int64)][found], found
+            # A phrase can't have reached the threshold before it was counted; its
+            # hash value may have, through another phrase.
+            ready[at] = np.maximum(reached[(hashes % np.uint64(len(reached))).astype(np.int64)][found], start[at])
+            codes[at] = found
 
 
 def _scan(texts: DataFrame, scan: int, shards: int, packed: Broadcast) -> DataFrame:
@@ -175,15 +178,16 @@ def _scan(texts: DataFrame, scan: int, shards: int, packed: Broadcast) -> DataFr
 
 
 def _readable(counts: DataFrame) -> DataFrame:
-    """``lang``, ``phrase``, ``length`` in words and ``n`` of counted keys."""
+    """``lang``, ``phrase``, ``length`` in words, ``n`` and ``start`` of counted keys."""
     phrase = F.substring_index("key", "\t", -1)
     length = F.when(phrase == "", 0).otherwise(1 + F.char_length(phrase) - F.char_length(F.replace(phrase, F.lit(" "))))
     return counts.select(F.expr("left(key, char_length(key) - char_length(substring_index(key, '\t', -1)) - 1)").alias("lang"),
-                         phrase.alias("phrase"), length.alias("length"), "n")
+                         phrase.alias("phrase"), length.alias("length"), "n", "start")
 
 
 def _hash_values(phrases: DataFrame, slots: int) -> DataFrame:
-    """``slot``, the place of each phrase in the table of hash values, from 1."""
+    """``slot``, the place of each phrase in the table of hash values, from 1,
+    and its ``start``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,9 +200,9 @@ def _hash_values(phrases: DataFrame, slots: int) -> DataFrame:
             for length in range(2, LONGEST):
                 more = sizes >= length
                 hashes[more] = _longer(hashes[more], single[first[more] + length - 1])
-            yield pa.record_batch([pa.array((hashes % np.uint64(slots)).astype(np.int64) + 1)], names=["slot"])
+            yield pa.record_batch([pa.array((hashes % np.uint64(slots)).astype(np.int64) + 1), batch.column("start")], names=["slot", "start"])
 
-    return phrases.select("lang", "phrase").mapInArrow(run, "slot long")
+    return phrases.select("lang", "phrase", "start").mapInArrow(run, "slot long, start int")
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", threshold: int = THRESHOLD,
@@ -238,8 +242,11 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         # One bit for each hash value with a phrase above the threshold.
         frequent = _readable(totals.where(counting & (F.col("n") >= threshold)))
         fresh = _hash_values(frequent.where(F.col("length").between(1, LONGEST - 1)), SLOTS) \
-            .groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-        for bucket, bits in fresh.collect():
+            .groupBy(F.bitmap_bucket_number("slot").alias("bucket")) \
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"), F.max("start").alias("start"))
+        for bucket, bits, start in fresh.collect():
+            # Where the hash value was set before, longer phrases follow the start.
+            last_reached = max(last_reached, start)
             held = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool)
             view = reached[(bucket - 1) * len(held):bucket * len(held)]
             if (held & (view == NEVER)).any():
@@ -247,7 +254,8 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                 last_reached = scan
         scan += 1
     remove_output_dir(spark, dealt)
-    return _readable(totals)
+    # Phrases that only seemed frequent may still be in their circle.
+    return _readable(totals.where((F.col("n") >= threshold) | F.col("key").endswith("\t"))).drop("start")
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:

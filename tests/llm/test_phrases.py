@@ -77,6 +77,17 @@ def test_shared_hash_values_change_nothing(spark, monkeypatch):
     assert sorted(map(tuple, collocations(docs, threshold=12, most=40).collect())) == expected(rows, 12, 40)
 
 
+def test_late_phrases_that_share_hash_values_are_counted_whole(spark, monkeypatch):
+    """Frequent words of the first text fill most hash values at once.  The words
+    of the sets become frequent only with the last text."""
+    monkeypatch.setattr(phrases, "SLOTS", 1 << 15)
+    sets = ". ".join(f"a{i} b{i} c{i} d{i}" for i in range(60))
+    rows = [(". ".join(f"f{i}. f{i}" for i in range(50_000)), "en"), ("", "en"), (sets, "en"), (sets, "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    counts = {r.phrase: r.n for r in frequent_phrases(docs, threshold=2, shards=2).collect() if r.length > 1}
+    assert counts == {" ".join(phrase): n for phrase, n in all_counts(rows)["en"].items() if len(phrase) > 1 and n >= 2}
+
+
 def test_scores_of_very_frequent_phrases(spark):
     big = 8_000_000_000_000_000
     counts = spark.createDataFrame([("en", "", 0, 3 * big), ("en", "a", 1, big), ("en", "b", 1, big + 1), ("en", "a b", 2, big - 1)],
