@@ -1,3 +1,5 @@
+import pyarrow as pa
+
 from tablewise.operators import html
 
 # Made-up listing pages for the tests, with the decoys a crawler meets:
@@ -245,3 +247,12 @@ def test_markup_in_text_only_elements_is_text():
             assert html.cards_of(page) == [(1, "A & B", "/a/")], start
     page = html.index_page("<div><textarea>1 &lt; 2 <b>x</b></textarea><xmp>&lt;<i></xmp><script>no</script></div>")
     assert page.text(page.find("div")) == "1 < 2 <b>x</b>&lt;<i>" and page.find("b") is None
+
+
+def test_large_batches_are_parsed_in_small_parts():
+    card = '<div class="m-apartment-card"><a href="/1"><p class="m-apartment-card__area">A</p></a></div>'
+    n = 2 * html.PAGES_AT_ONCE + 1
+    batch = pa.record_batch({"run_id": range(n), "page_id": range(n), "page_no": [1] * n, "html": [card] * n})
+    parts = list(html._card_batches(iter([batch])))
+    assert [part.num_rows for part in parts] == [html.PAGES_AT_ONCE, html.PAGES_AT_ONCE, 1]
+    assert pa.Table.from_batches(parts)["page_id"].to_pylist() == list(range(n))
