@@ -1,7 +1,7 @@
 """Structured Streaming jobs of the listing monitor.
 
 Sources are folders the crawler drops Parquet files into; each table's
-files match ``<name>*.parquet``.  Every job keeps its progress in a
+files, or folders of files, match ``<name>*.parquet``.  Every job keeps its progress in a
 checkpoint under ``state_dir`` (a folder all executors can reach), so a stop
 at any point followed by a restart neither loses nor repeats input.
 
@@ -15,12 +15,12 @@ at any point followed by a restart neither loses nor repeats input.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewise.operators.html import cards_of
+from tablewise.operators.html import cards_of, few_pages
 from tablewise.plans import listings as pl
 from tablewise.plans.new_listings import process_runs
 from tablewise.session import new_output_dir
@@ -37,10 +37,10 @@ LONGEST_RUN_HOURS = 24
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` from ``source_dir`` with its
     declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 def _run_to_end(query) -> None:
@@ -58,20 +58,16 @@ PAGE_COUNT_SCHEMA = T.StructType([
 
 
 def _page_counts(batches):
-    for pdf in batches:
-        out = {"run_id": [], "page_id": [], "n_cards": [], "n_valid_cards": []}
-        for run_id, page_id, html in zip(pdf["run_id"], pdf["page_id"], pdf["html"]):
-            cards = cards_of(html)
-            out["run_id"].append(run_id)
-            out["page_id"].append(page_id)
-            out["n_cards"].append(len(cards))
-            out["n_valid_cards"].append(sum(1 for _, area, href in cards if area is not None and href is not None))
-        yield pd.DataFrame(out)
+    for part in few_pages(batches):
+        cards = [cards_of(html) for html in part.column("html").to_pylist()]
+        valid = [sum(1 for _, area, href in page if area is not None and href is not None) for page in cards]
+        yield pa.record_batch([part.column("run_id"), part.column("page_id"), pa.array(map(len, cards), pa.int64()), pa.array(valid, pa.int64())],
+                              names=PAGE_COUNT_SCHEMA.fieldNames())
 
 
 def card_counts_per_page(pages: DataFrame) -> DataFrame:
     """(run_id, page_id, n_cards, n_valid_cards), one row per page row."""
-    return pages.select("run_id", "page_id", "html").mapInPandas(_page_counts, PAGE_COUNT_SCHEMA)
+    return pages.select("run_id", "page_id", "html").mapInArrow(_page_counts, PAGE_COUNT_SCHEMA)
 
 
 def run_card_counts(spark: SparkSession, source_dir: str, state_dir: str,
@@ -221,8 +217,7 @@ def run_new_listing_stream(spark: SparkSession, source_dir: str, state_dir: str,
         ended = F.coalesce(F.col("finished_at"), F.col("started_at") + F.expr(f"INTERVAL {LONGEST_RUN_HOURS} HOURS"))
         closed = ended + F.expr(f"INTERVAL {PAGE_LATENESS_HOURS} HOURS") <= F.timestamp_micros(F.lit(min(a or 0 for a in arrived)))
     # Subscriptions are reference data: the current table, not a stream.
-    subscribers = spark.read.schema(SCHEMAS["subscribers"]).option("pathGlobFilter", "subscribers*.parquet") \
-        .parquet(source_dir)
+    subscribers = spark.read.schema(SCHEMAS["subscribers"]).parquet(f"{source_dir.rstrip('/')}/subscribers*.parquet")
     return process_runs(spark, runs, pages, details, subscribers, state_dir, closed=closed)
 
 

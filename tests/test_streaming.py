@@ -87,3 +87,11 @@ def test_stream_waits_for_runs_without_finish_time(spark, data_root, tmp_path):
     assert final == {r.run_id: tuple(r) for r in new_listings.new_listing_digest(spark, odd).collect()}
     assert 0 < len(committed[1]) < len(committed[2]) < len(final)
     assert all(final[run] == row for early in committed for run, row in early.items())
+
+
+def test_tables_may_be_folders_of_files(spark, mid_dir, tmp_path):
+    for name in ("crawl_runs", "index_pages", "detail_pages", "subscribers"):
+        spark.read.parquet(f"{mid_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (streams.card_count_stream, streams.new_listing_stream):
+        found, expected = (sorted(map(tuple, query(spark, folder).collect())) for folder in (str(tmp_path), mid_dir))
+        assert found == expected and found
