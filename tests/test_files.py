@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.session import new_output_dir
@@ -30,6 +31,13 @@ def test_banner_sheet_drops_banner_and_header(spark):
     assert got == [(1, "a", 10), (2, None, 20)]
 
 
+def test_small_texts_are_written_by_many_tasks(spark):
+    path = new_output_dir(spark, "texts")
+    files.write_text_per_key(spark.range(40).selectExpr("id", "'a' AS body"), "id", "body", path)
+    names = [row[0].rsplit("/", 1)[1] for row in spark.read.text(path).select(F.input_file_name()).collect()]
+    assert len(names) == 40 and len({name.split("-")[1] for name in names}) > 4
+
+
 def test_text_per_key_roundtrip_is_exact(spark):
     bodies = [(1, "line one\nline two\n \n"), (2, ""), (3, "å ä ö  trailing  ")]
     df = spark.createDataFrame(bodies, "run_id long, body string")
