@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm import byte_bpe, mixing, ngram_join, quality, repeated_bytes
+from tablewise.llm import byte_bpe, mixing, ngram_join, quality, repeated_bytes, repeated_passages
 from tablewise.llm.corpus import read_corpus
 from tablewise.session import materialize
 
@@ -30,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def strip_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the strings of 400 bytes that occur twice or more, each
-    place of them included; those left blank go."""
-    left = repeated_bytes.without_repeated_bytes(docs)
+    place of them included.  Repeated passages of 50 words can be shorter than
+    that; of those the first document keeps its own.  Documents left blank go."""
+    left = repeated_passages.without_repeated_passages(materialize(repeated_bytes.without_repeated_bytes(docs)))
     return left.where(F.col("text").rlike(mixing.WORD)).withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewise.llm.corpus import KEYS, attach, copied_texts, keyed, read_corpus
 from tablewise.llm.texts import BASE, SECOND_BASE, Words, covered, range_hashes, range_sums, small_batches
@@ -88,19 +89,13 @@ def _without(words: Words, spots: pa.Array) -> tuple[np.ndarray, list[bytes]]:
     return removed, kept
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document without the words of windows that an earlier one holds.
-
-    Returns ``id_col``, ``n_words``, ``n_removed`` and ``kept``, the words
-    left, joined by one space.  Windows are judged on the input, not on what
-    is left.  A null text has no words.  Documents without an id come after
-    all others; rows that share an id never remove each other's words.  Other
-    columns are left out.
-    """
-    ship_package(docs.sparkSession)
-    docs = keyed(docs, id_col, text_col)
-    copies = materialize(copied_texts(docs).where("later").select(*KEYS))
-    originals = attach(docs, copies, KEYS, "left_anti")
+def _with_findings(docs: DataFrame) -> DataFrame:
+    """``docs``, a result of ``keyed``, beside the first words of the windows
+    that go (``spots``) and whether an earlier document has the whole text
+    (``copy``)."""
+    texts = docs.select(*KEYS, "text")
+    copies = materialize(copied_texts(texts).where("later").select(*KEYS))
+    originals = attach(texts, copies, KEYS, "left_anti")
     anchors = _scan(originals, "anchor long, rank long, text_key long, spot int", _anchors)
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     suspects = materialize(anchors.join(shared, "anchor").groupBy(*KEYS).agg(F.collect_set("spot").alias("spots")))
@@ -114,6 +109,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     no_spots = F.array().cast("array<int>")
     removals = repeated.withColumn("copy", F.lit(False)).unionByName(
         copies.select(*KEYS, no_spots.alias("spots"), F.lit(True).alias("copy")))
+    return attach(docs, removals, KEYS, "left") \
+        .withColumns({"spots": F.coalesce("spots", no_spots), "copy": F.coalesce("copy", F.lit(False))})
+
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document without the words of windows that an earlier one holds.
+
+    Returns ``id_col``, ``n_words``, ``n_removed`` and ``kept``, the words
+    left, joined by one space.  Windows are judged on the input, not on what
+    is left.  A null text has no words.  Documents without an id come after
+    all others; rows that share an id never remove each other's words.  Other
+    columns are left out.
+    """
+    ship_package(docs.sparkSession)
+    docs = keyed(docs, id_col, text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,11 +138,45 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                       names=["id", "n_words", "n_removed", "kept"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return attach(docs, removals, KEYS, "left").select(
-        "id", "text", F.coalesce("spots", no_spots).alias("spots"), F.coalesce("copy", F.lit(False)).alias("copy")) \
+    return _with_findings(docs).select("id", "text", "spots", "copy") \
         .mapInArrow(cut, f"id {kind}, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
 
 
+def _rest(words: Words, spots: pa.Array, copy: np.ndarray) -> list[bytes]:
+    """The texts without the words of the windows at ``spots`` and the white
+    space after each of them; all else stays as it is."""
+    first = np.repeat(words.first[:-1], np.diff(spots.offsets.to_numpy())) + spots.flatten().to_numpy()
+    text = words.text_of_word()
+    gone = covered(first, WINDOW, len(words.starts)) | (copy & (words.counts >= WINDOW))[text]
+    following = np.minimum(np.append(words.starts, len(words.data))[1:], words.offsets[1:][text])
+    edges = np.zeros(len(words.data) + 1, dtype=np.int32)
+    edges[words.starts[gone]] += 1
+    edges[following[gone]] -= 1
+    stays = np.cumsum(edges[:-1]) == 0
+    ends = np.cumsum(range_sums(stays, words.offsets[:-1], words.offsets[1:])).tolist()
+    raw = words.data[stays].tobytes()
+    return [raw[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+
+
+def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with all their columns, their texts without the windows
+    that an earlier document holds.  The rest of a text keeps its white space."""
+    ship_package(docs.sparkSession)
+    others = F.struct(*[name for name in docs.columns if name != text_col]).alias("doc")
+    found = _with_findings(keyed(docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"), others),
+                                 "own_id", "own_text", "doc")).select("doc", "text", "spots", "copy")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_batches(batch, "text"):
+                kept = _rest(Words(part.column("text")), part.column("spots"), part.column("copy").to_numpy(zero_copy_only=False))
+                yield pa.record_batch([part.column("doc"), pa.array(kept, pa.binary()).cast(pa.string())], names=["doc", "kept"])
+
+    cleaned = found.mapInArrow(cut, StructType([found.schema["doc"], StructField("kept", StringType())]))
+    return cleaned.select(*[F.col("kept").alias(name) if name == text_col else F.col("doc")[name].alias(name)
+                            for name in docs.columns])
+
+
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all documents, as counts and a digest."""
     left = remove_repeated_passages(read_corpus(spark, data_dir))

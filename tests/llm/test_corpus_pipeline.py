@@ -43,3 +43,15 @@ def test_odd_rows_and_clashing_names(spark):
         if name != "token ids":
             assert docs.columns == columns, name
             assert {tuple(row[c] for c in extra) for row in docs.collect()} <= {tuple(range(len(extra)))}, name
+
+
+def test_short_passages_of_many_words_go(spark):
+    """Made-up documents that share 55 short words, fewer than 400 bytes."""
+    passage = " ".join(f"w{i}" for i in range(55))
+    assert len(passage) < 400
+    rows = [(i, f"start{i}  of\n{i} {passage}\tend{i}\n", "en", "s0", 0) for i in (3, 1, 2)] + [(4, passage, "en", "s0", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = {row.doc_id: row for row in corpus_pipeline.strip_repeated_strings(spark, docs, "").collect()}
+    assert {i: row.text for i, row in left.items()} == {
+        1: rows[1][1], 2: "start2  of\n2 end2\n", 3: "start3  of\n3 end3\n"}
+    assert all(row.n_chars == len(row.text) for row in left.values())
